@@ -234,3 +234,22 @@ def build_profiles(bids: DataFrame, roster_ids: DataFrame,
     active = typed_profile(median_fill(parts.unfilled, MEDIAN_FILLED, parts.skew))
     inactive = zero_profiles(roster_ids.join(active.select("bidder_id"), "bidder_id", "left_anti"))
     return active.unionByName(inactive)
+
+
+def typed_profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``bidder_id`` and the given profile columns, cast to their profile types."""
+    return df.select("bidder_id", *[F.col(n).cast(FEATURE_TYPES[n]).alias(n) for n in columns])
+
+
+def fill_report(unfilled: DataFrame, columns: Sequence[str], skew: Skew = Skew()) -> DataFrame:
+    """One row per filled column: its median over the rows and how many nulls it fills."""
+    med = column_medians(unfilled, columns, skew)
+    nulls = unfilled.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in columns])
+
+    def long_form(df: DataFrame, value: str, cast: str) -> DataFrame:
+        return df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast(cast).alias(value)) for c in columns])).alias("_s")
+        ).select("_s.column_name", f"_s.{value}")
+
+    return long_form(med, "median_value", "double").join(
+        long_form(nulls, "undefined", "long"), "column_name", "inner")
