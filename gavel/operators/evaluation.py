@@ -45,11 +45,11 @@ def score_counts(rows: DataFrame, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS)
 
 
 def class_totals(rows: DataFrame) -> DataFrame:
-    """Per run: n rows, P positives, N negatives."""
+    """Per run: n rows, n_pos positives, n_neg negatives."""
     return rows.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("outcome").cast("long").alias("P"),
-        F.sum(1 - F.col("outcome")).cast("long").alias("N"))
+        F.sum("outcome").cast("long").alias("n_pos"),
+        F.sum(1 - F.col("outcome")).cast("long").alias("n_neg"))
 
 
 def roc_auc(counts: DataFrame) -> DataFrame:
@@ -78,11 +78,10 @@ def roc_curve(counts: DataFrame, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -
     top = (F.col("tp") == F.col("pos")) & (F.col("fp") == F.col("neg"))
     bottom = F.col("_prev_pos").isNull()
     same_as_lower = (F.col("pos") == F.col("_prev_pos")) & (F.col("neg") == F.col("_prev_neg"))
-    valid = (F.col("_P") > 0) & (F.col("_N") > 0)
     kept = x.where(top | bottom | ~same_as_lower).select(
         "run_id", F.col("score").alias("threshold"),
-        F.when(valid, F.col("fp") / F.col("_N")).alias("fpr"),
-        F.when(valid, F.col("tp") / F.col("_P")).alias("tpr"))
+        F.when(F.col("_N") > 0, F.col("fp") / F.col("_N")).alias("fpr"),
+        F.when(F.col("_P") > 0, F.col("tp") / F.col("_P")).alias("tpr"))
     origin = tot.select("run_id", F.lit(None).cast("double").alias("threshold"),
                         F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
     return kept.unionByName(origin)
@@ -102,7 +101,7 @@ def pr_curve(counts: DataFrame) -> DataFrame:
 
 def prevalence(rows: DataFrame) -> DataFrame:
     t = class_totals(rows)
-    return t.select("run_id", "n", F.col("P").alias("positives"), (F.col("P") / F.col("n")).alias("prevalence"))
+    return t.select("run_id", "n", F.col("n_pos").alias("positives"), (F.col("n_pos") / F.col("n")).alias("prevalence"))
 
 
 def log_loss(rows: DataFrame) -> DataFrame:
