@@ -79,10 +79,15 @@ def stratified_split(profiles: DataFrame, seed: int = DEFAULT_SEED,
 
 
 def split_summary(split: DataFrame) -> DataFrame:
-    counts = split.groupBy("split", "outcome").agg(F.count(F.lit(1)).alias("n"))
-    # At most one row per split and class.
-    share = F.col("n") / F.sum("n").over(Window.partitionBy("split"))
-    return counts.select("split", "outcome", "n", share.alias("share"))
+    """Rows per split and class, and each class's share of its split; empty cells show 0."""
+    counts = split.groupBy("split", "outcome").agg(F.count(F.lit(1)).alias("_n"))
+    # At most one row per class and two splits.
+    classes = split.select("outcome").distinct()
+    splits = F.explode(F.array(F.lit("train"), F.lit("validation"))).alias("split")
+    cells = classes.select(splits, "outcome")
+    x = cells.join(counts, ["split", "outcome"], "left").withColumn("n", F.coalesce("_n", F.lit(0)).cast("long"))
+    share = F.try_divide(F.col("n").cast("double"), F.sum("n").over(Window.partitionBy("split")).cast("double"))
+    return x.select("split", "outcome", "n", share.alias("share"))
 
 
 def scaler_statistics(train: DataFrame, columns: Sequence[str] = FEATURE_NAMES) -> DataFrame:

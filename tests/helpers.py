@@ -49,6 +49,10 @@ def _close(a, b, rel=1e-9, abs_tol=1e-9):
         return bool(a) == bool(b)
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
+    if isinstance(a, (list, tuple)) or isinstance(b, (list, tuple)) or hasattr(a, "tolist") or hasattr(b, "tolist"):
+        a = list(a.tolist() if hasattr(a, "tolist") else a)
+        b = list(b.tolist() if hasattr(b, "tolist") else b)
+        return len(a) == len(b) and all(_close(x, y, rel, abs_tol) for x, y in zip(a, b))
     if hasattr(a, "isoformat") or hasattr(b, "isoformat"):
         return pd.Timestamp(a) == pd.Timestamp(b)
     return a == b
