@@ -22,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gavel.session import shared_root
 
@@ -45,14 +46,21 @@ def has_big_groups(df: DataFrame, group: Sequence[str], max_group_rows: int) ->
     return len(over.limit(1).collect()) > 0
 
 
-def _range_chunk(order: str, max_group_rows: int) -> Column:
+def _range_chunk(order: str, max_group_rows: int, integral: bool = False) -> Column:
     """Chunk index of a row inside a big group: equal-width ranges of the order column.
 
     The index never decreases as the order value grows, so chunks are ranges.
-    Differences are taken in the column's own type before any conversion to double.
+    Integer differences are taken as decimals, exact even when the range spans
+    more than the long type holds (as for 64-bit hashes), before the conversion
+    to double.
     """
-    offset = (F.col(order) - F.col("_lo")).cast("double")
-    width = (F.col("_hi") - F.col("_lo")).cast("double")
+    def diff(a: str, b: str) -> Column:
+        if integral:
+            return (F.col(a).cast("decimal(21,0)") - F.col(b).cast("decimal(21,0)")).cast("double")
+        return (F.col(a) - F.col(b)).cast("double")
+
+    offset = diff(order, "_lo")
+    width = diff("_hi", "_lo")
     k = F.ceil(F.col("_n") / F.lit(max_group_rows)).cast("long")
     raw = F.floor(F.try_divide(offset * k, width)).cast("long")
     return F.when(F.col("_n").isNull(), F.lit(0).cast("long")).otherwise(
@@ -92,7 +100,8 @@ def ranked(df: DataFrame, group: Sequence[str], order: str, *,
     big = big.select(*group, "_n", "_lo", "_hi")
     if n_big <= BROADCAST_GROUP_LIMIT:
         big = F.broadcast(big)
-    chunk = _range_chunk(order, max_group_rows)
+    integral = isinstance(df.schema[order].dataType, T.IntegralType)
+    chunk = _range_chunk(order, max_group_rows, integral)
     if descending:
         k = F.ceil(F.col("_n") / F.lit(max_group_rows)).cast("long")
         chunk = F.when(F.col("_n").isNull(), F.lit(0).cast("long")).otherwise(k - 1 - chunk)
