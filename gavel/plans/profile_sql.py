@@ -18,13 +18,13 @@ WHERE bidder_id IS NOT NULL
 """
 
 
-def profile_ctes(roster_sql: str = LABELLED_ROSTER) -> str:
-    """The common table expressions of a profile build for the given roster."""
+def profile_ctes(roster_sql: str = LABELLED_ROSTER, log_table: str = "bids") -> str:
+    """The common table expressions of a profile build for the given roster and bid log."""
     return f"""
 roster AS ({roster_sql}),
 cohort AS (
   SELECT DISTINCT bid_id, bidder_id, auction, device, time, country, ip, url
-  FROM bids WHERE bidder_id IN (SELECT bidder_id FROM roster)),
+  FROM {log_table} WHERE bidder_id IN (SELECT bidder_id FROM roster)),
 bseq0 AS (
   SELECT *, ROW_NUMBER() OVER wb = 1 AS is_first,
          time - LAG(time) OVER wb AS tdiff, LAG(ip) OVER wb AS prev_ip
