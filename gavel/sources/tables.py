@@ -16,6 +16,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(folder: str, name: str) -> str:
+    """A path pattern for streaming ``<folder>/<name>.parquet``.
+
+    A file stream watches a folder; the pattern matches exactly the table,
+    whether it is one file or a folder of parts.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
