@@ -64,3 +64,10 @@ def auction_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per auction over all distinct bids: bids, bidders, time span, zero and median responses."""
     configure(spark)
     return summaries.auction_summary(read_bids(spark, folder, ["bid_id", "bidder_id", "auction", "time"]))
+
+
+def shared_account_rings(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment accounts and addresses shared by several labelled bidders, with bot counts and bids."""
+    configure(spark)
+    return summaries.shared_account_rings(read_bidders(spark, folder),
+                                          read_bids(spark, folder, ["bid_id", "bidder_id"]))

@@ -46,3 +46,17 @@ SELECT auction, COUNT(*) AS bids, COUNT(DISTINCT bidder_id) AS bidders, MIN(time
        COUNT(CASE WHEN response = 0 THEN 1 END) AS zero_responses, MEDIAN(response::DOUBLE) AS median_response
 FROM s GROUP BY auction
 """
+
+SHARED_ACCOUNT_RINGS_SQL = """
+WITH held AS (
+  SELECT DISTINCT 'payment_account' AS kind, payment_account AS value, bidder_id, outcome FROM bidders
+  WHERE payment_account IS NOT NULL
+  UNION
+  SELECT DISTINCT 'address', address, bidder_id, outcome FROM bidders WHERE address IS NOT NULL),
+per_bidder AS (SELECT bidder_id, COUNT(DISTINCT bid_id) AS n FROM bids GROUP BY bidder_id)
+SELECT kind, value, COUNT(*) AS members, COUNT(CASE WHEN outcome = 1.0 THEN 1 END) AS bots,
+       COUNT(CASE WHEN outcome = 1.0 THEN 1 END)::DOUBLE / COUNT(*) AS bot_share,
+       COUNT(n) AS active_members, CAST(COALESCE(SUM(n), 0) AS BIGINT) AS bids
+FROM held LEFT JOIN per_bidder USING (bidder_id)
+GROUP BY kind, value HAVING COUNT(*) >= 2
+"""

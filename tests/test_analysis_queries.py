@@ -16,6 +16,7 @@ CASES = [
     ("roster_feature_skew", S.ROSTER_FEATURE_SKEW_SQL, ["feature"], ["odd"]),
     ("bot_bid_share_by_auction", S.BOT_BID_SHARE_BY_AUCTION_SQL, ["auction"], ["sf0.01", "odd"]),
     ("auction_summary", S.AUCTION_SUMMARY_SQL, ["auction"], ["sf0.01", "odd"]),
+    ("shared_account_rings", S.SHARED_ACCOUNT_RINGS_SQL, ["kind", "value"], ["sf0.01", "odd"]),
 ]
 
 
