@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from gavel.functions.expressions import changed, entropy_from_counts, ratio, sample_std_or_zero
 from gavel.operators.ordered import DEFAULT_MAX_GROUP_ROWS, group_medians, has_big_groups, sequence
 from gavel.schema import FEATURE_NAMES, FEATURE_TYPES, MEDIAN_FILLED
+from gavel.session import cut_lineage
 
 SEQUENCE_COLUMNS = ("bid_id", "bidder_id", "auction", "device", "time", "country", "ip", "url")
 SPREAD_COLUMNS = ("auction", "device", "country", "ip", "url")
@@ -211,13 +212,59 @@ def profile_parts(bids: DataFrame, roster_ids: DataFrame,
         skew = detect_skew(cohort, roster_ids, max_group_rows)
     seq_b = bidder_sequence(cohort, skew)
     seq_a = auction_sequence(cohort, skew)
-    active = (rhythm(seq_b, skew)
-              .join(spread_features(seq_b), "bidder_id", "inner")
-              .join(positions(seq_a, skew), "bidder_id", "inner"))
+    active = bidder_aggregates(seq_b, skew).join(positions(seq_a, skew), "bidder_id", "inner")
     active = active.withColumn("mean_bids_per_auction", ratio("bids_count", "auction_count"))
     return ProfileParts(cohort, seq_b, seq_a, active, skew)
 
 
+RHYTHM = "_rhythm"
+RHYTHM_STATS = ("tdiff_max", "tdiff_min", "tdiff_mean", "tdiff_median", "tdiff_std", "tdiff_zeros", "tdiff_ip")
+
+
+def bidder_aggregates(seq_b: DataFrame, skew: Skew = Skew()) -> DataFrame:
+    """Per bidder, in one pass over the bidder sequence: bids_count, the unfilled time features,
+    auction_count, country_cnt, device_cnt, ip_entropy and url_entropy.
+
+    Each bid becomes one rhythm row (its gap and IP-change gap) and one row per
+    categorical column (its value); one aggregation by (bidder, column, value)
+    then gives the gap statistics and the value counts together. That grouping
+    is satisfied by the sequence's partitioning by bidder, so the cohort is
+    shuffled by bidder once; the second, per-bidder fold reads a small table.
+    """
+    structs = [F.struct(F.lit(RHYTHM).alias("column_name"), F.lit(None).cast("string").alias("value"),
+                        F.col("tdiff").cast("double").alias("t"), F.col("tdiff_ip").cast("double").alias("t_ip"))]
+    structs += [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
+                         F.lit(None).cast("double").alias("t"), F.lit(None).cast("double").alias("t_ip"))
+                for c in SPREAD_COLUMNS]
+    long = seq_b.select("bidder_id", F.explode(F.array(*structs)).alias("_s")).select("bidder_id", "_s.*")
+    t = F.col("t")
+    aggs = [F.count(F.lit(1)).alias("_n"), F.max(t).alias("tdiff_max"), F.min(t).alias("tdiff_min"),
+            F.avg(t).alias("tdiff_mean")]
+    if not skew.bidders:
+        aggs.append(F.median(t).cast("double").alias("tdiff_median"))
+    aggs += [sample_std_or_zero(t).alias("tdiff_std"), F.count(F.when(t == 0, 1)).alias("tdiff_zeros"),
+             F.avg("t_ip").alias("tdiff_ip")]
+    g = long.groupBy("bidder_id", "column_name", "value").agg(*aggs)
+
+    is_r = F.col("column_name") == RHYTHM
+    stats = [s for s in RHYTHM_STATS if s != "tdiff_median" or not skew.bidders]
+    folds = [F.max(F.when(is_r, F.col("_n"))).alias("bids_count")]
+    folds += [F.max(F.when(is_r, F.col(s))).alias(s) for s in stats]
+    for c in SPREAD_COLUMNS:
+        here = (F.col("column_name") == c) & F.col("value").isNotNull()
+        n = F.col("_n").cast("double")
+        folds += [F.count(F.when(here, 1)).alias(f"_d_{c}"),
+                  F.coalesce(F.sum(F.when(here, F.col("_n"))), F.lit(0)).alias(f"_t_{c}"),
+                  F.coalesce(F.sum(F.when(here, n * F.log(n))), F.lit(0.0)).alias(f"_s_{c}")]
+    f = g.groupBy("bidder_id").agg(*folds)
+    out = f.select("bidder_id", "bids_count", *stats,
+                   F.col("_d_auction").alias("auction_count"), F.col("_d_country").alias("country_cnt"),
+                   F.col("_d_device").alias("device_cnt"),
+                   *[entropy_from_counts(F.col(f"_d_{c}"), F.col(f"_t_{c}"), F.col(f"_s_{c}")).alias(f"{c}_entropy")
+                     for c in ("ip", "url")])
+    return _with_medians(seq_b, out, "tdiff", "tdiff", skew, skew.bidders)
+
+
 def zero_profiles(ids: DataFrame) -> DataFrame:
     """All-zero profile rows for the given bidder ids."""
     return ids.select("bidder_id", *[F.lit(0).cast(FEATURE_TYPES[n]).alias(n) for n in FEATURE_NAMES])
@@ -231,8 +278,11 @@ def build_profiles(bids: DataFrame, roster_ids: DataFrame,
     bidder_id, compared exactly with the log's ids.
     """
     parts = profile_parts(bids, roster_ids, max_group_rows, skew)
-    active = typed_profile(median_fill(parts.unfilled, MEDIAN_FILLED, parts.skew))
-    inactive = zero_profiles(roster_ids.join(active.select("bidder_id"), "bidder_id", "left_anti"))
+    # One row per active member: stored once, then read by the median fill and
+    # the no-bid check instead of rebuilding the features for each.
+    unfilled = cut_lineage(parts.unfilled)
+    active = typed_profile(median_fill(unfilled, MEDIAN_FILLED, parts.skew))
+    inactive = zero_profiles(roster_ids.join(unfilled.select("bidder_id"), "bidder_id", "left_anti"))
     return active.unionByName(inactive)
 
 

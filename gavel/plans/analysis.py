@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gavel.operators import features as feat
 from gavel.operators import sketches, summaries
 from gavel.plans import profiles as prof
-from gavel.session import configure, shared_root
+from gavel.session import configure, cut_lineage
 from gavel.sources.tables import read_bidders, read_bids
 
 
@@ -33,13 +33,9 @@ def approx_profile_medians(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """A profile table cut from its lineage by a reliable checkpoint in the shared folder.
-
-    The summaries read a profile table several times (statistics, size check,
-    medians); the cut keeps the profile build from running again for each.
-    """
-    shared_root(df.sparkSession)
-    return df.checkpoint()
+    """A profile table cut from its lineage, as the summaries read it several times
+    (statistics, size check, medians)."""
+    return cut_lineage(df)
 
 
 def feature_class_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "gavel", master: str | None = None,
@@ -75,3 +75,14 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Store ``df`` as a reliable checkpoint in the shared folder and continue from the stored copy.
+
+    Used where a plan reads a small intermediate table several times, so the
+    work behind it runs once and a lost executor is recovered from the stored
+    files rather than by recomputing the lineage.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
