@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gavel.session import shared_root
+from gavel.session import cut_lineage
 
 DEFAULT_MAX_GROUP_ROWS = 1_000_000
 # Big-group tables up to this many rows are broadcast to the ranking join; there
@@ -198,9 +198,8 @@ def sequence(df: DataFrame, key: str, *, time: str = "time", tiebreak: str = "bi
                              .otherwise(F.col(f"_prev_{c}")))
     out = out.drop("_rank", "_tbefore", "_tprev_time", "_tprev_last")
     # The split plan reads its input several times and feeds several aggregates;
-    # a reliable checkpoint in the shared folder cuts that lineage once.
-    shared_root(out.sparkSession)
-    return out.checkpoint()
+    # a stored copy in the shared folder cuts that lineage once.
+    return cut_lineage(out, "sequence")
 
 
 def group_medians(df: DataFrame, group: Sequence[str], values: Sequence[str], *,

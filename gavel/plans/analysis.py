@@ -35,7 +35,7 @@ def approx_profile_medians(spark: SparkSession, folder: str) -> DataFrame:
 def stored(df: DataFrame) -> DataFrame:
     """A profile table cut from its lineage, as the summaries read it several times
     (statistics, size check, medians)."""
-    return cut_lineage(df)
+    return cut_lineage(df, "profiles")
 
 
 def feature_class_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from gavel.operators import model as mdl
 from gavel.operators import prepare as prep
 from gavel.plans import profiles as prof
 from gavel.schema import FEATURE_NAMES
-from gavel.session import configure, new_work_folder, shared_root
+from gavel.session import configure, cut_lineage, new_work_folder
 
 VALIDATION_RUN = "validation"
 
@@ -41,8 +41,7 @@ def prepare(spark: SparkSession, folder: str, seed: int = prep.DEFAULT_SEED, che
     labelled = prof.labelled_profiles(spark, folder)
     split = prep.stratified_split(labelled, seed)
     if checkpoint:
-        shared_root(spark)
-        split = split.checkpoint()
+        split = cut_lineage(split, "split")
     train = split.where(F.col("split") == "train")
     stats = prep.scaler_statistics(train)
     scaled = prep.standardise(split, stats)

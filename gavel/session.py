@@ -77,12 +77,14 @@ def local_path(path: str) -> str:
     return os.path.abspath(path)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Store ``df`` as a reliable checkpoint in the shared folder and continue from the stored copy.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder of the shared root and continue from it.
 
-    Used where a plan reads a small intermediate table several times, so the
-    work behind it runs once and a lost executor is recovered from the stored
+    Used where a plan reads an intermediate table several times: the work
+    behind it runs once (one job, unlike an unpersisted eager checkpoint, which
+    computes its input twice), and a lost executor is recovered from the stored
     files rather than by recomputing the lineage.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_folder(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
