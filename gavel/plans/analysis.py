@@ -8,7 +8,7 @@ from gavel.operators import features as feat
 from gavel.operators import sketches, summaries
 from gavel.plans import profiles as prof
 from gavel.session import configure, cut_lineage
-from gavel.sources.tables import read_bidders, read_bids
+from gavel.sources.tables import read_bidders, read_bids, read_candidates
 
 
 def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,3 +67,15 @@ def shared_account_rings(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     return summaries.shared_account_rings(read_bidders(spark, folder),
                                           read_bids(spark, folder, ["bid_id", "bidder_id"]))
+
+
+def candidate_account_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates sharing a payment account or address with labelled bots, with the bot share of that value."""
+    configure(spark)
+    return summaries.candidate_account_links(read_candidates(spark, folder), read_bidders(spark, folder))
+
+
+def bidder_hourly_rhythm(spark: SparkSession, folder: str) -> DataFrame:
+    """Per bidder in the log: spread of bids over hours of arrival and the longest zero-gap run."""
+    configure(spark)
+    return feat.hourly_rhythm(read_bids(spark, folder, ["bid_id", "bidder_id", "time", "received_at"]))

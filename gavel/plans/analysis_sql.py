@@ -60,3 +60,49 @@ SELECT kind, value, COUNT(*) AS members, COUNT(CASE WHEN outcome = 1.0 THEN 1 EN
 FROM held LEFT JOIN per_bidder USING (bidder_id)
 GROUP BY kind, value HAVING COUNT(*) >= 2
 """
+
+CANDIDATE_ACCOUNT_LINKS_SQL = r"""
+WITH norm_b AS (
+  SELECT translate(regexp_replace(bidder_id, '^\s+|\s+$', '', 'g'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                   'abcdefghijklmnopqrstuvwxyz') AS bidder_id, payment_account, address,
+         CASE WHEN outcome = 1.0 THEN 1 WHEN outcome = 0.0 THEN 0 END AS y
+  FROM bidders),
+norm_c AS (
+  SELECT translate(regexp_replace(bidder_id, '^\s+|\s+$', '', 'g'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                   'abcdefghijklmnopqrstuvwxyz') AS bidder_id, payment_account, address
+  FROM candidates),
+lab AS (
+  SELECT kind, value, bidder_id, MAX(y) AS y FROM (
+    SELECT 'payment_account' AS kind, payment_account AS value, bidder_id, y FROM norm_b
+    UNION ALL SELECT 'address', address, bidder_id, y FROM norm_b) t
+  WHERE value IS NOT NULL AND bidder_id IS NOT NULL AND length(bidder_id) > 0 AND y IS NOT NULL
+  GROUP BY kind, value, bidder_id),
+cand AS (
+  SELECT DISTINCT * FROM (
+    SELECT bidder_id, 'payment_account' AS kind, payment_account AS value FROM norm_c
+    UNION ALL SELECT bidder_id, 'address', address FROM norm_c) t
+  WHERE value IS NOT NULL AND bidder_id IS NOT NULL AND length(bidder_id) > 0),
+links AS (
+  SELECT c.bidder_id, c.kind, c.value, COUNT(*) AS labelled_holders, SUM(l.y) AS bot_holders
+  FROM cand c JOIN lab l ON l.kind = c.kind AND l.value = c.value AND l.bidder_id <> c.bidder_id
+  GROUP BY c.bidder_id, c.kind, c.value)
+SELECT bidder_id, kind, value, labelled_holders, CAST(bot_holders AS BIGINT) AS bot_holders,
+       bot_holders::DOUBLE / labelled_holders AS bot_share
+FROM links WHERE bot_holders >= 1
+"""
+
+BIDDER_HOURLY_RHYTHM_SQL = """
+WITH d AS (SELECT DISTINCT ON (bid_id) bid_id, bidder_id, time, received_at FROM bids),
+h AS (SELECT bidder_id, ((epoch_us(received_at) // 3600000000) % 24 + 24) % 24 AS hour, COUNT(*) AS n
+      FROM d WHERE received_at IS NOT NULL GROUP BY ALL),
+hs AS (SELECT bidder_id, COUNT(*) AS active_hours, SUM(n) AS timed, MAX(n) AS peak,
+              -SUM((n::DOUBLE / t) * ln(n::DOUBLE / t)) AS ent
+       FROM (SELECT h.*, SUM(n) OVER (PARTITION BY bidder_id) AS t FROM h) GROUP BY bidder_id),
+r AS (SELECT bidder_id, SUM(n) AS bids, MAX(n) AS longest_zero_gap_run
+      FROM (SELECT bidder_id, time, COUNT(*) AS n FROM d GROUP BY ALL) GROUP BY bidder_id)
+SELECT r.bidder_id, r.bids, COALESCE(hs.active_hours, 0) AS active_hours,
+       hs.peak::DOUBLE / hs.timed AS peak_hour_share,
+       CASE WHEN COALESCE(hs.active_hours, 0) <= 1 THEN 0.0 ELSE GREATEST(hs.ent, 0.0) END AS hour_entropy,
+       r.longest_zero_gap_run
+FROM r LEFT JOIN hs USING (bidder_id)
+"""

@@ -1,8 +1,11 @@
 """Analysis jobs: exact summaries against reference SQL, sketches against exact counts."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
+from gavel.operators import features as feat_mod
 from gavel.operators import sketches
 from gavel.operators import summaries
 from gavel.plans import analysis as A
@@ -17,6 +20,8 @@ CASES = [
     ("bot_bid_share_by_auction", S.BOT_BID_SHARE_BY_AUCTION_SQL, ["auction"], ["sf0.01", "odd"]),
     ("auction_summary", S.AUCTION_SUMMARY_SQL, ["auction"], ["sf0.01", "odd"]),
     ("shared_account_rings", S.SHARED_ACCOUNT_RINGS_SQL, ["kind", "value"], ["sf0.01", "odd"]),
+    ("candidate_account_links", S.CANDIDATE_ACCOUNT_LINKS_SQL, ["bidder_id", "kind", "value"], ["sf0.1", "odd"]),
+    ("bidder_hourly_rhythm", S.BIDDER_HOURLY_RHYTHM_SQL, ["bidder_id"], ["sf0.01", "odd"]),
 ]
 
 
@@ -126,3 +131,42 @@ def test_approx_medians_within_rank_error(spark):
             assert _rank_ok(approx.loc[bidder, name], values), (name, bidder)
             checked += 1
     assert checked > 0
+
+
+def test_candidate_account_links_on_built_rows(spark):
+    # Made-up ids and accounts for the test.
+    bidders = spark.createDataFrame(
+        [("b1", "acct1", "addr1", 1.0), ("b2", "acct1", "addr2", 0.0), ("b3", "acct1", None, 1.0),
+         ("c1", "acct2", "addr3", 1.0), ("b4", "acct2", "addr3", 1.0), ("b5", "acct3", "addr4", 0.0),
+         ("b6", "acct4", "addr5", 0.0), ("b6", "acct4", "addr5", 1.0), ("b7", "acct5", "addr6", 2.0)],
+        "bidder_id string, payment_account string, address string, outcome double")
+    candidates = spark.createDataFrame(
+        [(" C1 ", "acct2", "addr3"), ("c1", "acct2", "addr3"), ("c2", "acct1", None), ("c3", "acct3", "addr4"),
+         ("c4", "acct4", "addr5"), ("c5", "acct5", "addr6"), ("", "acct1", "addr1"), ("c6", None, "addr1")],
+        "bidder_id string, payment_account string, address string")
+    got = {(r.bidder_id, r.kind, r.value): (r.labelled_holders, r.bot_holders, r.bot_share)
+           for r in summaries.candidate_account_links(candidates, bidders).collect()}
+    assert got == {
+        ("c1", "payment_account", "acct2"): (1, 1, 1.0),  # its own labelled row is not counted
+        ("c1", "address", "addr3"): (1, 1, 1.0),
+        ("c2", "payment_account", "acct1"): (3, 2, 2 / 3),
+        ("c4", "payment_account", "acct4"): (1, 1, 1.0),  # conflicting labels count as a bot
+        ("c4", "address", "addr5"): (1, 1, 1.0),
+        ("c6", "address", "addr1"): (1, 1, 1.0),
+    }
+
+
+def test_hourly_rhythm_on_built_rows(spark):
+    from datetime import datetime
+    rows = [(1, "a", 100, datetime(2026, 1, 1, 3, 5)), (1, "a", 100, datetime(2026, 1, 1, 3, 5)),
+            (2, "a", 100, datetime(2026, 1, 1, 3, 50)), (3, "a", 100, datetime(2026, 1, 2, 4, 0)),
+            (4, "a", 200, None), (5, "b", 7, None)]
+    bids = spark.createDataFrame(rows, "bid_id long, bidder_id string, time long, received_at timestamp_ntz")
+    got = {r.bidder_id: r.asDict() for r in feat_mod.hourly_rhythm(bids).collect()}
+    a = got["a"]
+    assert (a["bids"], a["active_hours"], a["longest_zero_gap_run"]) == (4, 2, 3)
+    assert a["peak_hour_share"] == pytest.approx(2 / 3)
+    assert a["hour_entropy"] == pytest.approx(-(2 / 3) * math.log(2 / 3) - (1 / 3) * math.log(1 / 3))
+    b = got["b"]
+    assert (b["bids"], b["active_hours"], b["peak_hour_share"], b["hour_entropy"], b["longest_zero_gap_run"]) == (
+        1, 0, None, 0.0, 1)
