@@ -309,31 +309,35 @@ def hourly_rhythm(bids: DataFrame) -> DataFrame:
     """Per bidder over distinct bids: how bids spread over the 24 hours of arrival, and bursts.
 
     Columns: bids, active_hours (distinct hours of day of ``received_at``, a time
-    without zone),
-    peak_hour_share (share of bids in the busiest hour), hour_entropy (nats over
-    the hour-of-day counts) and longest_zero_gap_run. Sorted by time, bids with
+    without zone), peak_hour_share (share of bids in the busiest hour),
+    hour_entropy (nats over the hour-of-day counts) and longest_zero_gap_run. Sorted by time, bids with
     zero gaps between them are exactly the bids that share one ``time`` value, so
     the longest such run is the largest number of bids at a single time; no
     ordered pass is needed. Bids without an arrival time are left out of the
     hour columns only.
 
-    Both parts are counts per (bidder, hour) and (bidder, time), which combine
-    map-side, so a bidder with a third of all bids never gathers them in one task.
+    Hour and time are stacked into one (bidder, kind, value) count, so the log is
+    read and de-duplicated once and both parts share one shuffle; the counts
+    combine map-side, so a bidder with a third of all bids never gathers them in
+    one task.
     """
     rows = distinct_bids(bids.select("bid_id", "bidder_id", "time", "received_at"))
-    hour = F.hour("received_at")
-    per_hour = rows.where(F.col("received_at").isNotNull()).groupBy("bidder_id", hour.alias("hour")).agg(
-        F.count(F.lit(1)).alias("_n"))
-    hours = per_hour.groupBy("bidder_id").agg(
-        F.count(F.lit(1)).alias("active_hours"), F.sum("_n").alias("_timed"), F.max("_n").alias("_peak"),
-        F.sum(F.col("_n").cast("double") * F.log(F.col("_n").cast("double"))).alias("_snlogn"))
-    per_time = rows.groupBy("bidder_id", "time").agg(F.count(F.lit(1)).alias("_n"))
-    runs = per_time.groupBy("bidder_id").agg(
-        F.sum("_n").alias("bids"), F.max("_n").alias("longest_zero_gap_run"))
-    out = runs.join(hours, "bidder_id", "left")
-    return out.select(
-        "bidder_id", F.col("bids").cast("long"),
-        F.coalesce(F.col("active_hours"), F.lit(0)).cast("long").alias("active_hours"),
+    stack = F.explode(F.array(
+        F.struct(F.lit(0).alias("kind"), F.hour("received_at").cast("long").alias("value")),
+        F.struct(F.lit(1).alias("kind"), F.col("time").cast("long").alias("value"))))
+    counts = rows.select("bidder_id", stack.alias("_s")).select("bidder_id", "_s.kind", "_s.value").groupBy(
+        "bidder_id", "kind", "value").agg(F.count(F.lit(1)).alias("_n"))
+    timed = (F.col("kind") == 0) & F.col("value").isNotNull()
+    at_time = F.col("kind") == 1
+    agg = counts.groupBy("bidder_id").agg(
+        F.sum(F.when(at_time, F.col("_n"))).alias("bids"),
+        F.max(F.when(at_time, F.col("_n"))).alias("longest_zero_gap_run"),
+        F.count(F.when(timed, 1)).alias("active_hours"),
+        F.sum(F.when(timed, F.col("_n"))).alias("_timed"),
+        F.max(F.when(timed, F.col("_n"))).alias("_peak"),
+        F.sum(F.when(timed, F.col("_n").cast("double") * F.log(F.col("_n").cast("double")))).alias("_snlogn"))
+    return agg.select(
+        "bidder_id", F.col("bids").cast("long"), F.col("active_hours").cast("long"),
         ratio("_peak", "_timed").alias("peak_hour_share"),
         F.coalesce(entropy_from_counts(F.col("active_hours"), F.col("_timed"), F.col("_snlogn")),
                    F.lit(0.0)).alias("hour_entropy"),
