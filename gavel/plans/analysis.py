@@ -79,3 +79,10 @@ def bidder_hourly_rhythm(spark: SparkSession, folder: str) -> DataFrame:
     """Per bidder in the log: spread of bids over hours of arrival and the longest zero-gap run."""
     configure(spark)
     return feat.hourly_rhythm(read_bids(spark, folder, ["bid_id", "bidder_id", "time", "received_at"]))
+
+
+def shared_ip_bidders(spark: SparkSession, folder: str) -> DataFrame:
+    """IPs used by several bidders, with labelled bidders, bots, bot share and bids."""
+    configure(spark)
+    return summaries.shared_ip_bidders(read_bids(spark, folder, ["bid_id", "bidder_id", "ip"]),
+                                       read_bidders(spark, folder))

@@ -106,3 +106,14 @@ SELECT r.bidder_id, r.bids, COALESCE(hs.active_hours, 0) AS active_hours,
        r.longest_zero_gap_run
 FROM r LEFT JOIN hs USING (bidder_id)
 """
+
+SHARED_IP_BIDDERS_SQL = """
+WITH d AS (SELECT DISTINCT ON (bid_id) bid_id, bidder_id, ip FROM bids),
+pairs AS (SELECT ip, bidder_id, COUNT(*) AS n FROM d WHERE ip IS NOT NULL GROUP BY ip, bidder_id),
+lab AS (SELECT bidder_id, MAX(CASE WHEN outcome = 1.0 THEN 1 WHEN outcome = 0.0 THEN 0 END) AS y
+        FROM bidders WHERE outcome IN (0.0, 1.0) GROUP BY bidder_id)
+SELECT ip, COUNT(*) AS bidders, COUNT(y) AS labelled_bidders, COUNT(CASE WHEN y = 1 THEN 1 END) AS bots,
+       COUNT(CASE WHEN y = 1 THEN 1 END)::DOUBLE / NULLIF(COUNT(y), 0) AS bot_share, CAST(SUM(n) AS BIGINT) AS bids
+FROM pairs LEFT JOIN lab USING (bidder_id)
+GROUP BY ip HAVING COUNT(*) >= 2
+"""

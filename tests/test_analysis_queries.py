@@ -22,6 +22,7 @@ CASES = [
     ("shared_account_rings", S.SHARED_ACCOUNT_RINGS_SQL, ["kind", "value"], ["sf0.01", "odd"]),
     ("candidate_account_links", S.CANDIDATE_ACCOUNT_LINKS_SQL, ["bidder_id", "kind", "value"], ["sf0.1", "odd"]),
     ("bidder_hourly_rhythm", S.BIDDER_HOURLY_RHYTHM_SQL, ["bidder_id"], ["sf0.01", "odd"]),
+    ("shared_ip_bidders", S.SHARED_IP_BIDDERS_SQL, ["ip"], ["sf0.01", "odd"]),
 ]
 
 
@@ -170,3 +171,14 @@ def test_hourly_rhythm_on_built_rows(spark):
     b = got["b"]
     assert (b["bids"], b["active_hours"], b["peak_hour_share"], b["hour_entropy"], b["longest_zero_gap_run"]) == (
         1, 0, None, 0.0, 1)
+
+
+def test_shared_ip_bidders_on_built_rows(spark):
+    # Made-up bidders and addresses for the test.
+    bids = spark.createDataFrame(
+        [(1, "a", "10.0.0.1"), (1, "a", "10.0.0.1"), (2, "b", "10.0.0.1"), (3, "c", "10.0.0.1"),
+         (4, "d", "10.0.0.2"), (5, "d", "10.0.0.2"), (6, "e", None), (7, "f", None)],
+        "bid_id long, bidder_id string, ip string")
+    bidders = spark.createDataFrame([("a", 1.0), ("b", 0.0), ("c", 3.0), ("d", 1.0)], "bidder_id string, outcome double")
+    got = [r.asDict() for r in summaries.shared_ip_bidders(bids, bidders).collect()]
+    assert got == [{"ip": "10.0.0.1", "bidders": 3, "labelled_bidders": 2, "bots": 1, "bot_share": 0.5, "bids": 3}]
