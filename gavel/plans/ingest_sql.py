@@ -54,16 +54,16 @@ checked AS (
       WHEN time IS NULL THEN 'bad_time'
       WHEN bidder_id IS NULL THEN 'missing_bidder_id'
       WHEN auction IS NULL THEN 'missing_auction'
-      ELSE 'valid' END AS verdict
+      ELSE 'valid' END AS check_result
   FROM parsed),
-valid AS (SELECT file_name, line_no, {", ".join(_COLUMNS)} FROM checked WHERE verdict = 'valid')
+valid AS (SELECT file_name, line_no, {", ".join(_COLUMNS)} FROM checked WHERE check_result = 'valid')
 """
 
 BID_FILE_INGEST_SQL = f"WITH {UPLOAD_CTES} SELECT * FROM valid"
 
 UPLOAD_QUARANTINE_SQL = f"""
 WITH {UPLOAD_CTES}
-SELECT file_name, line_no, line, verdict AS reason FROM checked WHERE verdict NOT IN ('valid', 'skipped')
+SELECT file_name, line_no, line, check_result AS reason FROM checked WHERE check_result NOT IN ('valid', 'skipped')
 """
 
 _MERGED = f"""
