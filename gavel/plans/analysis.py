@@ -86,3 +86,10 @@ def shared_ip_bidders(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     return summaries.shared_ip_bidders(read_bids(spark, folder, ["bid_id", "bidder_id", "ip"]),
                                        read_bidders(spark, folder))
+
+
+def bot_bid_share_by_merchandise(spark: SparkSession, folder: str) -> DataFrame:
+    """Per merchandise category: bids, bidders, bids by labelled bidders and by bots, and the bot share."""
+    configure(spark)
+    return summaries.bot_bid_share(read_bids(spark, folder, ["bid_id", "bidder_id", "merchandise"]),
+                                   read_bidders(spark, folder), key="merchandise")

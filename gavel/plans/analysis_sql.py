@@ -117,3 +117,12 @@ SELECT ip, COUNT(*) AS bidders, COUNT(y) AS labelled_bidders, COUNT(CASE WHEN y
 FROM pairs LEFT JOIN lab USING (bidder_id)
 GROUP BY ip HAVING COUNT(*) >= 2
 """
+
+BOT_BID_SHARE_BY_MERCHANDISE_SQL = """
+WITH d AS (SELECT DISTINCT ON (bid_id) bid_id, bidder_id, merchandise FROM bids),
+t AS (SELECT d.*, b.bidder_id IS NOT NULL AS lab, b.outcome FROM d LEFT JOIN bidders b USING (bidder_id))
+SELECT merchandise, COUNT(*) AS bids, COUNT(DISTINCT bidder_id) AS bidders,
+       COUNT(CASE WHEN lab THEN 1 END) AS labelled_bids, COUNT(CASE WHEN outcome = 1.0 THEN 1 END) AS bot_bids,
+       COUNT(CASE WHEN outcome = 1.0 THEN 1 END)::DOUBLE / NULLIF(COUNT(CASE WHEN lab THEN 1 END), 0) AS bot_share
+FROM t GROUP BY merchandise
+"""

@@ -23,6 +23,7 @@ CASES = [
     ("candidate_account_links", S.CANDIDATE_ACCOUNT_LINKS_SQL, ["bidder_id", "kind", "value"], ["sf0.1", "odd"]),
     ("bidder_hourly_rhythm", S.BIDDER_HOURLY_RHYTHM_SQL, ["bidder_id"], ["sf0.01", "odd"]),
     ("shared_ip_bidders", S.SHARED_IP_BIDDERS_SQL, ["ip"], ["sf0.01", "odd"]),
+    ("bot_bid_share_by_merchandise", S.BOT_BID_SHARE_BY_MERCHANDISE_SQL, ["merchandise"], ["sf0.01", "odd"]),
 ]
 
 
