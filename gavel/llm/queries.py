@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.llm import quality
+from gavel.llm import quality, toxicity
 from gavel.llm.texts import fold
 from gavel.sources.tables import read_table
 
@@ -17,3 +17,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     scores = quality.score_quality(documents, model)
     return scores.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learned from labelled documents outside one fold of three."""
+    documents = read_table(spark, folder, "documents")
+    model = toxicity.fit_toxicity(documents, read_table(spark, folder, "labels"), folds=3, held_out=1)
+    scores = toxicity.score_toxicity(documents, model)
+    return scores.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"), "word")
