@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.llm import quality, toxicity
+from gavel.llm import language, quality, toxicity
 from gavel.llm.texts import fold
 from gavel.sources.tables import read_table
 
@@ -26,3 +26,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scores = toxicity.score_toxicity(documents, model)
     return scores.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"), "word")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main language and language passages of every document, learned from documents outside one fold of four."""
+    documents = read_table(spark, folder, "documents")
+    model = language.fit_languages(documents, folds=4, held_out=2)
+    labelled = language.label_languages(documents, model)
+    return labelled.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score", "spans")
