@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.llm import language, quality, toxicity
+from gavel.llm import bpe, language, quality, sharding, token_counts, toxicity
 from gavel.llm.texts import fold
+from gavel.llm.vocabulary import read_tokenizer
 from gavel.sources.tables import read_table
 
 
@@ -34,3 +35,25 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit_languages(documents, folds=4, held_out=2)
     labelled = language.label_languages(documents, model)
     return labelled.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score", "spans")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded and decoded again: token count and digests of the ids and of the decoded text."""
+    tokenizer = read_tokenizer("byte_bpe_50k.json")
+    encoded = bpe.encode_texts(read_table(spark, folder, "documents"), tokenizer)
+    decoded = bpe.decode_ids(encoded, tokenizer)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every document, whether it exceeds 2,048 tokens, and how many bytes fit into those."""
+    counts = token_counts.count_tokens(read_table(spark, folder, "documents"), read_tokenizer("word_bpe_49k.json"),
+                                       budget=2048, prefixes=False)
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"),
+                         "fitting_bytes")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document in one of 24 shards of nearly equal bytes; equal texts share a shard."""
+    return sharding.shard_documents(read_table(spark, folder, "documents"), shards=24)
