@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.llm import bpe, language, quality, sharding, token_counts, toxicity
+from gavel.llm import bpe, language, neighbours, quality, sharding, token_counts, toxicity
 from gavel.llm.texts import fold
 from gavel.llm.vocabulary import read_tokenizer
 from gavel.sources.tables import read_table
@@ -57,3 +57,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document in one of 24 shards of nearly equal bytes; equal texts share a shard."""
     return sharding.shard_documents(read_table(spark, folder, "documents"), shards=24)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector, from all others."""
+    return neighbours.nearest_neighbours(read_table(spark, folder, "embeddings"), every=100, k=10)
