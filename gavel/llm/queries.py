@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.llm import bpe, language, neighbours, quality, sharding, token_counts, toxicity
+from gavel.llm import bpe, language, neighbours, perplexity, quality, sharding, token_counts, toxicity
 from gavel.llm.texts import fold
 from gavel.llm.vocabulary import read_tokenizer
 from gavel.sources.tables import read_table
@@ -62,3 +62,12 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector, from all others."""
     return neighbours.nearest_neighbours(read_table(spark, folder, "embeddings"), every=100, k=10)
+
+
+def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a language model fitted outside one fold of ten."""
+    documents = read_table(spark, folder, "documents")
+    model = perplexity.fit_language_model(documents.where(fold("doc_id", 10) != 0))
+    scores = perplexity.score_texts(documents, model)
+    return scores.select("doc_id", (fold("doc_id", 10) == 0).alias("held_out"),
+                         *[c for c in scores.columns if c != "doc_id"])
