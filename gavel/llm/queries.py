@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.llm import bpe, language, neighbours, perplexity, quality, sharding, token_counts, toxicity
+from gavel.llm import bpe, language, neighbours, perplexity, quality, sharding, similarity, token_counts, toxicity
 from gavel.llm.texts import fold
 from gavel.llm.vocabulary import read_tokenizer
 from gavel.sources.tables import read_table
@@ -71,3 +71,8 @@ def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     scores = perplexity.score_texts(documents, model)
     return scores.select("doc_id", (fold("doc_id", 10) == 0).alias("held_out"),
                          *[c for c in scores.columns if c != "doc_id"])
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose five-word shingles overlap by three quarters or more."""
+    return similarity.jaccard_components(read_table(spark, folder, "documents"))
