@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.llm import bpe, language, neighbours, perplexity, quality, sharding, similarity, token_counts, toxicity
+from gavel.llm import bpe, decontamination, language, neighbours, perplexity, quality, sharding, similarity, token_counts, toxicity
 from gavel.llm.texts import fold
 from gavel.llm.vocabulary import read_tokenizer
 from gavel.sources.tables import read_table
@@ -76,3 +76,8 @@ def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by three quarters or more."""
     return similarity.jaccard_components(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that appear in documents, whole or reworded."""
+    return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
