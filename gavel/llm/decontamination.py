@@ -20,12 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from gavel.llm.texts import MAX_VOCABULARY, Vocabulary, map_texts, summed, text_slices
+from gavel.llm.texts import MAX_VOCABULARY, Vocabulary, map_texts, segment_sums, summed, text_slices
 
 BUCKETS = 1 << 16  # hashed words
 DIRECTIONS = 96
 STEP = 12  # words; a window is two steps long
 SIMILAR = 0.5  # latent cosine that makes a window a candidate
+COMMON_SHARE = 1e-4  # of all words; more frequent ones say nothing about an item
+COMMON_COUNT = 50  # but no word is common below this count
+KNOWN_WORDS = 3  # words of the items that a window needs to be looked at
 IN_ORDER = 0.6  # share of an item's words that must appear in order
 ANSWER_SHARE = 0.25  # rarest words of an item that count as its answer
 ANSWER_FOUND = 0.5
@@ -57,7 +60,7 @@ class BucketReader:
 
 
 def word_rarity(documents: DataFrame) -> np.ndarray:
-    """Weight of each bucket: the logarithm of how rarely its words occur in all documents."""
+    """Weight of each bucket: the logarithm of how rarely its words occur in all documents, 0 for common words."""
 
     def count(batches):
         reader, total = BucketReader(), np.zeros(BUCKETS)
@@ -67,7 +70,8 @@ def word_rarity(documents: DataFrame) -> np.ndarray:
         yield pa.record_batch({"values": pa.array([total.tobytes()], pa.binary())})
 
     total = summed(map_texts(documents.select("text"), count, "values binary"), (BUCKETS,))
-    return np.log((total.sum() + 1) / (total + 1))
+    common = total > max(COMMON_SHARE * total.sum(), COMMON_COUNT)
+    return np.where(common, 0, np.log((total.sum() + 1) / (total + 1)))
 
 
 def latent_directions(items: DataFrame, rarity: np.ndarray, rounds: int = 3, seed: int = 4) -> np.ndarray:
@@ -83,7 +87,7 @@ def latent_directions(items: DataFrame, rarity: np.ndarray, rounds: int = 3, see
             seen[np.concatenate([*reader.read(texts)[0], np.empty(0, np.int64)])] = 1
         yield pa.record_batch({"values": pa.array([seen.tobytes()], pa.binary())})
 
-    words = np.flatnonzero(summed(map_texts(items, used, "values binary"), (BUCKETS,)))
+    words = np.flatnonzero(summed(map_texts(items, used, "values binary"), (BUCKETS,)) * rarity)
     place = np.zeros(BUCKETS, np.int64)
     place[words] = np.arange(len(words))
     width = min(DIRECTIONS, len(words))
@@ -94,6 +98,7 @@ def latent_directions(items: DataFrame, rarity: np.ndarray, rounds: int = 3, see
             reader, total = BucketReader(), np.zeros(basis.shape)
             for _, texts in text_slices(batches):
                 for found in reader.read(texts)[0]:
+                    found = found[rarity[found] > 0]
                     row, weight = place[found], rarity[found]
                     np.add.at(total, row, np.outer(weight, weight @ basis[row]))
             yield pa.record_batch({"values": pa.array([total.tobytes()], pa.binary())})
@@ -123,18 +128,21 @@ class ItemIndex:
     def __init__(self, ids: list, texts: list[bytes], table: np.ndarray, rarity: np.ndarray):
         self.ids, self.words = ids, [clean_words(t) for t in texts]
         self.rarity = rarity.astype(np.float32)
-        self.rows = np.flatnonzero(table.any(1))  # only these are sent to the tasks
-        self.weighted = (table[self.rows] * rarity[self.rows, None]).astype(np.float32)
+        self.rows = np.flatnonzero(table.any(1))  # only these are sent to the tasks; the last row stands for the rest
+        self.weighted = np.vstack([table[self.rows] * rarity[self.rows, None], np.zeros((1, table.shape[1]))])
+        self.weighted = self.weighted.astype(np.float32)
         place = self.places()
-        vectors = np.stack([self.weighted[place[[bucket(w) for w in own]]].sum(0) for own in self.words])
+        rows = [place[[bucket(w) for w in own]] for own in self.words]
+        vectors = np.stack([self.weighted[row].sum(0) for row in rows])
         self.vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+        self.needed = min(KNOWN_WORDS, *[max(1, int((row < len(self.rows)).sum())) for row in rows])
         self.answers = []
         for own in self.words:
             rare = sorted(set(own), key=lambda w: (-rarity[bucket(w)], w))
             self.answers.append(set(rare[:max(1, round(ANSWER_SHARE * len(rare)))]))
 
     def places(self) -> np.ndarray:
-        place = np.full(BUCKETS, -1, np.int32)
+        place = np.full(BUCKETS, len(self.rows), np.int32)
         place[self.rows] = np.arange(len(self.rows))
         return place
 
@@ -146,23 +154,26 @@ class ItemIndex:
         lengths = np.array([len(f) for f in found])
         at = np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         step = np.repeat(first, lengths) + at // STEP
-        known = np.flatnonzero(place[flat] >= 0)
-        sums = np.zeros((int(steps.sum()), self.vectors.shape[1]), np.float32)
-        if not len(known):
-            return (np.empty(0, np.int64),) * 3
-        for low in range(0, len(known), 1 << 16):
-            part = known[low:low + (1 << 16)]
-            starts = np.flatnonzero(np.diff(step[part], prepend=-1))
-            sums[step[part[starts]]] += np.add.reduceat(self.weighted[place[flat[part]]], starts, axis=0)
+        known = np.flatnonzero(place[flat] < len(self.rows))
+        # A window is a step and the one after it, if that belongs to the same text.
+        counts = np.bincount(step[known], minlength=int(steps.sum()) + 1)
         owner = np.repeat(np.arange(len(found)), steps)
-        joined = np.flatnonzero(owner[1:] == owner[:-1])
-        windows = sums.copy()
-        windows[joined] += sums[joined + 1]
-        windows /= np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
+        paired = np.append(owner[1:] == owner[:-1], False)[:len(owner)]
+        windows = np.flatnonzero(counts[:-1] + counts[1:] * paired >= self.needed)
+        if not len(windows):
+            return (np.empty(0, np.int64),) * 3
+        used = np.zeros(len(counts), bool)
+        used[windows], used[windows[paired[windows]] + 1] = True, True
+        known = known[used[step[known]]]
+        row = np.cumsum(used) - 1  # sums are kept for the steps in use
+        sums = segment_sums(self.weighted, place[flat[known]], np.cumsum(counts[used]))
+        vectors = sums[row[windows]]
+        vectors[paired[windows]] += sums[row[windows[paired[windows]] + 1]]
+        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
         hits, size = [], max(1, CELLS // len(self.ids))
         for low in range(0, len(windows), size):
-            window, item = np.nonzero(windows[low:low + size] @ self.vectors.T >= SIMILAR)
-            hits.append(np.stack([window + low, item]))
+            window, item = np.nonzero(vectors[low:low + size] @ self.vectors.T >= SIMILAR)
+            hits.append(np.stack([windows[window + low], item]))
         window, item = np.concatenate(hits, axis=1)
         return owner[window], (window - first[owner[window]]) * STEP, item
 
