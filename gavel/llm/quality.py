@@ -151,8 +151,11 @@ def fit_quality(documents: DataFrame, labels: DataFrame, folds: int = 5, held_ou
 
 
 def train_network(vectors: np.ndarray, x: np.ndarray, y: np.ndarray, hidden: int = 32, epochs: int = 40,
-                  seed: int = 5) -> QualityModel:
-    """Fit the two layers with Adam on four fifths of the rows and the temperature on the rest."""
+                  steps: int = 2000, seed: int = 5) -> QualityModel:
+    """Fit the two layers with Adam on four fifths of the rows and the temperature on the rest.
+
+    Few rows are gone through more often, until at least ``steps`` steps are made.
+    """
     rng, width = np.random.default_rng(seed), x.shape[1]
     order = np.lexsort(x.T)  # the order in which rows arrive must not matter
     order = order[rng.permutation(len(x))]
@@ -161,9 +164,11 @@ def train_network(vectors: np.ndarray, x: np.ndarray, y: np.ndarray, hidden: int
     layers = [rng.normal(0, 1 / np.sqrt(width), (width, hidden)), np.zeros(hidden), np.zeros(hidden), np.zeros(1)]
     first, second = [np.zeros_like(p) for p in layers], [np.zeros_like(p) for p in layers]
     cut, step = len(x) - len(x) // 5, 0
+    batches = max(1, cut // 128)
+    epochs = max(epochs, steps // batches)
     z = (x - mean) / scale
     for _ in range(epochs if len(set(y)) > 1 else 0):
-        for rows in np.array_split(rng.permutation(cut), max(1, cut // 128)):
+        for rows in np.array_split(rng.permutation(cut), batches):
             a, target = z[rows], y[rows]
             h = np.tanh(a @ layers[0] + layers[1])
             error = (1 / (1 + np.exp(-np.clip(h @ layers[2] + layers[3], -30, 30))) - target) / len(rows)

@@ -29,6 +29,7 @@ PERCENT = 75
 COMMON_SHINGLES = 200_000  # shingles known to be shared by many documents; this bounds the ordering table
 GROUP_MEMBERS = 32
 PARTNERS = 2
+FEW_SETS = 64  # sets that share a leading shingle are paired up one by one up to this number
 FILTER_SLOTS = 1 << 20
 
 
@@ -161,34 +162,25 @@ def jaccard_components(documents: DataFrame, percent: int = PERCENT) -> DataFram
     """
     sets = cut_lineage(describe_sets(documents), "shingle-sets")
     common = (sets.select(F.inline("common")).groupBy("shingle").agg(F.sum("times").alias("times"))
-              .where(F.col("times") >= 8).orderBy(F.desc("times"), "shingle").limit(COMMON_SHINGLES)
+              .where(F.col("times") >= 4).orderBy(F.desc("times"), "shingle").limit(COMMON_SHINGLES)
               .toPandas().sort_values("shingle"))
     sets = sets.drop("common")
     leads = leading_shingles(documents, common["shingle"].to_numpy(np.int64), common["times"].to_numpy(np.int64), percent)
 
-    # Keep shingles that lead at least two different sets of fitting size; in order of size, neighbours tell.
-    order = Window.partitionBy("shingle").orderBy("n", "key")
-    around = {f"{side}{k}": shift(F.struct("key", "n"), k).over(order)
-              for k in (1, 2, 3) for side, shift in (("before", F.lag), ("after", F.lead)) if k == 1 or side == "before"}
-    rows = leads.withColumns(around)
-    fits = [F.coalesce((F.col(c)["key"] != F.col("key")) & _sizes_fit(F.col("n"), F.col(c)["n"], percent), F.lit(False))
-            for c in around]
-    partners = F.filter(F.array(*[F.when(f, F.col(c)["key"]) for c, f in zip(around, fits) if c != "after1"]),
-                        lambda x: x.isNotNull())
-    # Copies of one set from different tasks lie side by side and hide what follows, so they are kept too.
-    copies = F.coalesce((F.col("before1")["key"] == F.col("key")) | (F.col("after1")["key"] == F.col("key")), F.lit(False))
-    shared = cut_lineage(rows.where(fits[0] | fits[1] | copies).select(
-        "shingle", "key", "n", F.array_distinct(partners).alias("partners")), "shared-shingles")
-
-    kept = shared.select("key").distinct()
+    shared = _shared_leads(leads, percent)
+    pairs = cut_lineage(_possible_pairs(shared, percent), "possible-pairs")
+    often = shared.where(F.col("sets") > FEW_SETS)
+    kept = pairs.select("a").union(pairs.select("b")).union(often.select("key")).distinct().toDF("key")
     ids = sets.join(kept, "key").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     texts = cut_lineage(_sets_of(documents, ids.select("doc_id")), "opened-sets")
 
-    best = Window.partitionBy("a").orderBy(F.desc("count"), "b")
-    pairs = (shared.select(F.col("key").alias("a"), F.explode("partners").alias("b")).groupBy("a", "b").count()
-             .withColumn("place", F.row_number().over(best)).where(F.col("place") <= PARTNERS).select("a", "b"))
-    first = cut_lineage(_verified(pairs, texts, percent), "links")
-    links = first.union(_group_links(shared, components(first), texts, percent))
+    best = Window.partitionBy("a").orderBy(F.desc("together"), "b")
+    near = (pairs.select("a", "b", "together")
+            .union(often.select(F.col("key").alias("a"), F.explode("partners").alias("b"), F.lit(1)))
+            .groupBy("a", "b").agg(F.sum("together").alias("together"))
+            .withColumn("place", F.row_number().over(best)).where(F.col("place") <= PARTNERS).select("a", "b"))
+    first = cut_lineage(_verified(near, texts, percent), "links")
+    links = first.union(_group_links(often, pairs, components(first), texts, percent))
 
     roots = components(links)
     placed = sets.join(roots, sets["key"] == roots["node"], "left").select(
@@ -199,6 +191,48 @@ def jaccard_components(documents: DataFrame, percent: int = PERCENT) -> DataFram
             .select("doc_id", "n_shingles", "component_id").union(empty))
 
 
+def _shared_leads(leads: DataFrame, percent: int) -> DataFrame:
+    """Leading shingles that bring together sets of fitting size, with some ``partners`` and the number of ``sets``."""
+    # Copies of one set from different tasks count once.
+    leads = leads.repartition("shingle").groupBy("shingle", "key").agg(F.first("n").alias("n"))
+    group = Window.partitionBy("shingle")
+    order = group.orderBy("n", "key")
+    around = {f"before{k}": F.lag(F.struct("key", "n"), k).over(order) for k in (1, 2, 3)}
+    around["after"] = F.lead(F.struct("key", "n")).over(order)
+    rows = leads.withColumns(around | {"sets": F.count(F.lit(1)).over(order.rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing))})
+    fits = {c: F.col(c).isNotNull() & _sizes_fit(F.col("n"), F.col(c)["n"], percent) for c in around}
+    partners = F.filter(F.array(*[F.when(fits[f"before{k}"], F.col(f"before{k}")["key"]) for k in (1, 2, 3)]),
+                        lambda x: x.isNotNull())
+    # In order of size, a set has a partner of fitting size only if a neighbour is one.
+    return cut_lineage(rows.where(fits["before1"] | fits["after"]).select(
+        "shingle", "key", "n", "sets", partners.alias("partners")), "shared-shingles")
+
+
+def _possible_pairs(shared: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a leading shingle of few sets and may still be similar: ``a``, ``b``, shingles ``together``.
+
+    Beyond the leading shingles of both, at most the rest of the larger set can be
+    shared. Shingles of many sets are not paired up here, but may all be shared.
+    """
+    often = shared.groupBy("key").agg(F.count_if(F.col("sets") > FEW_SETS).alias("often"))
+    few = shared.where(F.col("sets") <= FEW_SETS).select("shingle", "key", "n")
+    a, b = few.alias("a"), few.alias("b")
+    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.key") < F.col("b.key"))
+                   & _sizes_fit(F.col("a.n"), F.col("b.n"), percent)).groupBy(
+        F.col("a.key").alias("a"), F.col("b.key").alias("b")).agg(
+        F.count(F.lit(1)).alias("together"), F.first("a.n").alias("n_a"), F.first("b.n").alias("n_b"))
+
+    def rest(n: Column) -> Column:
+        return F.ceil(n * percent / 100) - 1
+
+    # A similarity of p hundredths needs p / (100 + p) of both sizes in common.
+    for side in ("a", "b"):
+        pairs = pairs.join(often.select(F.col("key").alias(side), F.col("often").alias(f"often_{side}")), side)
+    most = F.col("together") + F.least("often_a", "often_b") + F.greatest(rest(F.col("n_a")), rest(F.col("n_b")))
+    return pairs.where(most * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent).select("a", "b", "together")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets are similar enough."""
     left = texts.select(F.col("key").alias("a"), F.col("shingles").alias("of_a"))
@@ -206,31 +240,36 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(_similar(F.col("of_a"), F.col("of_b"), percent)).select("a", "b")
 
 
-def _group_links(shared: DataFrame, roots: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _group_links(often: DataFrame, pairs: DataFrame, roots: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links between sets that are still in different groups, found by holding sets against whole groups."""
     sizes = roots.groupBy("root").agg(F.count(F.lit(1)).alias("members"))
-    grouped = roots.join(sizes, "root").select(F.col("node").alias("key"), F.col("root").alias("group"), "members")
-    rows = (shared.select("shingle", "key", "n").join(grouped, "key", "left")
-            .select("shingle", "key", "n", F.coalesce("group", "key").alias("group"),
-                    F.coalesce("members", F.lit(1)).alias("members")))
-    # A large group is held as several of bounded size, each with a union of its own.
-    parts = F.ceil(F.col("members") / GROUP_MEMBERS)
-    rows = cut_lineage(rows.withColumn("part", F.pmod(F.xxhash64("key"), parts)).distinct(), "grouped-shingles")
-    matrix = rows.groupBy("shingle", "group", "part").agg(
-        F.first("members").alias("of"), F.min("n").alias("least"), F.max("n").alias("most"))
-    q, g = rows.alias("q"), matrix.alias("g")
+    # A large group is held as several parts of bounded size, each with a union of its own.
+    part = F.pmod(F.xxhash64("key"), F.ceil(F.col("members") / GROUP_MEMBERS))
+    grouped = cut_lineage(
+        texts.select("key").join(roots, F.col("key") == F.col("node"), "left").join(sizes, "root", "left")
+        .select("key", F.coalesce("root", "key").alias("group"), F.coalesce("members", F.lit(1)).alias("members"))
+        .select("*", part.alias("part")), "groups")
+
     # The set from the smaller group asks; the larger group answers.
-    smaller = F.struct("q.members", "q.group") < F.struct("g.of", "g.group")
+    smaller = F.struct("q.members", "q.group") < F.struct("g.members", "g.group")
+    rows = often.select("shingle", "key", "n").join(grouped, "key")
+    matrix = rows.groupBy("shingle", "group", "part").agg(
+        F.first("members").alias("members"), F.min("n").alias("least"), F.max("n").alias("most"))
     fits = (F.col("g.most") * 100 >= F.col("q.n") * percent) & (F.col("q.n") * 100 >= F.col("g.least") * percent)
-    asked = q.join(g, (F.col("q.shingle") == F.col("g.shingle")) & smaller & fits).select(
-        F.col("q.key").alias("a"), F.col("g.group").alias("group"), F.col("g.part").alias("part")).distinct()
-    asked = cut_lineage(asked, "asked-groups")
-
-    members = cut_lineage(rows.select("key", "group", "part").distinct()
-                          .join(asked.select("group", "part").distinct(), ["group", "part"], "left_semi"), "members")
+    wanted = [F.col("q.key").alias("a"), F.col("g.group").alias("group"), F.col("g.part").alias("part")]
+    by_shingle = rows.alias("q").join(
+        matrix.alias("g"), (F.col("q.shingle") == F.col("g.shingle")) & smaller & fits).select(*wanted)
+    both = pairs.select("a", "b").union(pairs.select("b", "a"))
+    by_pair = (both.join(grouped.alias("q"), F.col("a") == F.col("q.key"))
+               .join(grouped.alias("g"), (F.col("b") == F.col("g.key")) & smaller).select(*wanted))
+    asked = cut_lineage(by_shingle.union(by_pair).distinct(), "asked-groups")
+
+    members = grouped.join(asked.select("group", "part").distinct(), ["group", "part"], "left_semi").select(
+        "key", "group", "part")
     unions = members.join(texts, "key").groupBy("group", "part").agg(
         F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("union"))  # at most a few dozen sets
     own = texts.select(F.col("key").alias("a"), F.col("shingles").alias("of_a"))
     enough = F.size(F.array_intersect("of_a", "union")) * 100 >= F.size("of_a") * percent
     opened = asked.join(own, "a").join(unions, ["group", "part"]).where(enough).select("a", "group", "part")
+    opened = cut_lineage(opened, "opened-groups")
     return _verified(opened.join(members, ["group", "part"]).select("a", F.col("key").alias("b")), texts, percent)

@@ -21,6 +21,7 @@ from itertools import combinations
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -34,7 +35,9 @@ PATTERNS = tuple((0, *rest) for rest in combinations(range(1, 6), 3))
 LANDMARKS = 384
 MAX_LABELLED = 20_000
 WORDS_PER_DOCUMENT = 3
+LOWEST = -1.0  # margin of a word that is not there
 MAX_WORD = 64  # longer words are scored in overlapping pieces of this many characters
+STRETCHED = re.compile(r"(.)\1{2,}")
 SPACED = re.compile(rb"(?<!\S)(?:[^\s\x80-\xff]\s+){2,}[^\s\x80-\xff](?!\S)")
 
 
@@ -42,9 +45,19 @@ SPACED = re.compile(rb"(?<!\S)(?:[^\s\x80-\xff]\s+){2,}[^\s\x80-\xff](?!\S)")
 class ToxicityModel:
     weights: np.ndarray  # one per hashed subsequence
     bias: float
-    slope: float
+    slopes: tuple[float, float]  # of the highest and the second highest word
     offset: float
 
+    def chance(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Probability that a text is toxic from the margins of its two highest words."""
+        value = self.slopes[0] * (first + self.bias) + self.slopes[1] * np.maximum(second + self.bias, LOWEST)
+        return 1 / (1 + np.exp(-np.clip(value + self.offset, -30, 30)))
+
+
+def plain_word(word: bytes) -> str:
+    """Letters and digits of a word in lower case, none more than twice in a row."""
+    return STRETCHED.sub(r"\1\1", "".join(filter(str.isalnum, word.decode("utf-8", "replace").lower())))
+
 
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashed subsequences of all words: word number, feature and worth, scaled so that each word has length one."""
@@ -92,7 +105,7 @@ class WordReader:
     def score(self) -> None:
         """Score the words met since the last call."""
         if self.words.fresh:
-            plain = ["".join(filter(str.isalnum, w.decode("utf-8", "replace").lower())) for w in self.words.fresh]
+            plain = [plain_word(w) for w in self.words.fresh]
             self.plain += [p[:MAX_WORD] for p in plain]
             fresh = word_margins(self.plain[len(self.margins):], self.weights)
             for i, word in enumerate(plain):
@@ -118,8 +131,7 @@ def subsequence_odds(sample: DataFrame) -> np.ndarray:
         total = np.zeros((2, FEATURES + 1))
         for batch, texts in text_slices(batches):
             for label, text in zip(batch.column(batch.schema.get_field_index("label")).to_pylist(), texts):
-                words = ["".join(filter(str.isalnum, w.decode("utf-8", "replace").lower()))[:MAX_WORD]
-                         for w in set(text.lower().split())]
+                words = [plain_word(w)[:MAX_WORD] for w in set(text.lower().split())]
                 total[label, np.unique(subsequences(words)[1]) if words else []] += 1
                 total[label, FEATURES] += 1
         yield pa.record_batch({"values": pa.array([total.tobytes()], pa.binary())})
@@ -129,13 +141,16 @@ def subsequence_odds(sample: DataFrame) -> np.ndarray:
     return np.where(toxic + clean >= 2, odds, 0)[:FEATURES]
 
 
-def telling_words(sample: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The highest-scored words of each labelled document and one word at random: label, word, rank (0 is highest)."""
+def telling_words(sample: DataFrame, weights: np.ndarray) -> pd.DataFrame:
+    """The highest-scored words of each labelled document and one word at random.
+
+    Columns are ``label``, ``word``, ``rank`` (0 is the highest) and ``after``, the next word down.
+    """
 
     def pick(batches):
         reader = WordReader(weights)
         for batch, numbers in reader.slices(batches):
-            labels, words, ranks = [], [], []
+            labels, words, ranks, after = [], [], [], []
             for label, own in zip(batch.column(batch.schema.get_field_index("label")).to_pylist(), numbers):
                 top = own[np.argsort(-reader.margins[own], kind="stable")[:WORDS_PER_DOCUMENT]]
                 other = own[crc32(str(len(own)).encode()) % len(own):][:1] if len(own) else own
@@ -143,12 +158,20 @@ def telling_words(sample: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, n
                     labels.append(label)
                     words.append(reader.plain[number])
                     ranks.append(rank if rank < len(top) else WORDS_PER_DOCUMENT)
+                    after.append(reader.plain[top[rank + 1]] if rank + 1 < len(top) else None)
             yield pa.record_batch({"label": pa.array(labels, pa.int32()), "word": pa.array(words, pa.string()),
-                                   "rank": pa.array(ranks, pa.int32())})
+                                   "rank": pa.array(ranks, pa.int32()), "after": pa.array(after, pa.string())})
 
-    rows = map_texts(sample, pick, "label int, word string, rank int").toPandas()
-    rows = rows.sort_values(["label", "word", "rank"])
-    return rows["label"].to_numpy(), rows["word"].to_numpy(object), rows["rank"].to_numpy()
+    rows = map_texts(sample, pick, "label int, word string, rank int, after string").toPandas()
+    return rows.sort_values(["label", "word", "rank", "after"])
+
+
+def with_inserted_letters(words: np.ndarray, seed: int = 6) -> np.ndarray:
+    """Each word with one letter of another word put in somewhere, as people do to get past a filter."""
+    rng = np.random.default_rng(seed)
+    letters = "".join(words) or "x"
+    places = [int(rng.integers(1, max(len(word), 2))) for word in words]
+    return np.array([w[:at] + letters[int(rng.integers(len(letters)))] + w[at:] for w, at in zip(words, places)], object)
 
 
 def train_machine(words: np.ndarray, labels: np.ndarray, seed: int = 3) -> tuple[np.ndarray, float]:
@@ -195,30 +218,38 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, folds: int = 3, held_o
     """
     sample = cut_lineage(labelled_texts(documents, labels, "toxic", folds, held_out, max_labelled), "toxicity-sample")
     if sample.select("label").distinct().count() < 2:
-        return ToxicityModel(np.zeros(FEATURES), 0.0, 0.0, -30.0)
+        return ToxicityModel(np.zeros(FEATURES), 0.0, (0.0, 0.0), -30.0)
     weights, bias = subsequence_odds(sample), 0.0
     seen_words, seen_labels = np.empty(0, object), np.empty(0, np.int64)
     for _ in range(passes):
-        label, word, rank = telling_words(sample, weights)
+        rows = telling_words(sample, weights)
+        label, word, rank = (rows[c].to_numpy() for c in ("label", "word", "rank"))
         # Every word of a clean document is clean; of a toxic one, only the most telling word is surely toxic.
         use = (label == 0) | (rank == 0)
         old = seen_labels == 0
         seen_words, seen_labels = np.r_[seen_words[old], word[use]], np.r_[seen_labels[old], label[use]]
-        weights, bias = train_machine(seen_words, seen_labels)
-    label, word, rank = telling_words(sample, weights)
-    margin, truth = word_margins(list(word[rank == 0]), weights) + bias, label[rank == 0]
-    return ToxicityModel(weights, bias, *logistic(margin, truth))
-
-
-def logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the probability of label 1, by Newton steps with a little shrinkage."""
-    a = np.stack([x, np.ones_like(x)], 1)
-    theta = np.zeros(2)
+        disguised = with_inserted_letters(seen_words[seen_labels == 1])
+        weights, bias = train_machine(np.r_[seen_words, disguised], np.r_[seen_labels, np.ones(len(disguised), int)])
+    rows = telling_words(sample, weights)
+    rows = rows[rows["rank"] == 0]
+    toxic = rows[rows["label"] == 1]
+    rows = pd.concat([rows, toxic.assign(word=with_inserted_letters(toxic["word"].to_numpy(object), seed=7))])
+    first = word_margins(list(rows["word"]), weights) + bias
+    second = np.where(rows["after"].isna(), LOWEST, word_margins(list(rows["after"].fillna("")), weights) + bias)
+    *slopes, offset = logistic(np.stack([first, np.maximum(second, LOWEST)], 1), rows["label"].to_numpy())
+    return ToxicityModel(weights, bias, tuple(slopes), offset)
+
+
+def logistic(x: np.ndarray, y: np.ndarray) -> list[float]:
+    """Slopes and offset of the probability of label 1, by Newton steps with a little shrinkage."""
+    a = np.column_stack([x, np.ones(len(x))])
+    shrink = np.array([0.05] * x.shape[1] + [1e-3])
+    theta = np.zeros(a.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(a @ theta, -30, 30)))
-        hessian = (a * (p * (1 - p))[:, None]).T @ a + np.diag([0.05, 1e-3])
-        theta += np.clip(np.linalg.solve(hessian, a.T @ (y - p) - np.array([0.05, 1e-3]) * theta), -2, 2)
-    return float(theta[0]), float(theta[1])
+        hessian = (a * (p * (1 - p))[:, None]).T @ a + np.diag(shrink)
+        theta += np.clip(np.linalg.solve(hessian, a.T @ (y - p) - shrink * theta), -2, 2)
+    return theta.tolist()
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -231,9 +262,16 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batches):
         reader = WordReader(weights)
         for batch, numbers in reader.slices(batches):
-            top = [own[np.argmax(reader.margins[own])] if len(own) else -1 for own in numbers]
-            margin = np.array([reader.margins[t] if t >= 0 else -1 - model.bias for t in top]) + model.bias
-            chance = 1 / (1 + np.exp(-np.clip(model.slope * margin + model.offset, -30, 30)))
+            first, second = np.full((2, len(numbers)), LOWEST - model.bias)
+            top = np.full(len(numbers), -1)
+            for i, own in enumerate(numbers):
+                if len(own):
+                    margins = reader.margins[own]
+                    top[i] = own[margins.argmax()]
+                    first[i] = margins.max()
+                if len(own) > 1:
+                    second[i] = np.partition(margins, -2)[-2]
+            chance = model.chance(first, second)
             yield pa.record_batch({
                 "doc_id": batch.column(batch.schema.get_field_index("doc_id")),
                 "score": pa.array(chance, pa.float64()),
