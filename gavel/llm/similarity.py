@@ -29,6 +29,7 @@ PERCENT = 75
 COMMON_SHINGLES = 200_000  # shingles known to be shared by many documents; this bounds the ordering table
 GROUP_MEMBERS = 32
 PARTNERS = 2
+MORE_PARTNERS = 12
 FEW_SETS = 64  # sets that share a leading shingle are paired up one by one up to this number
 FILTER_SLOTS = 1 << 20
 
@@ -178,8 +179,15 @@ def jaccard_components(documents: DataFrame, percent: int = PERCENT) -> DataFram
     near = (pairs.select("a", "b", "together")
             .union(often.select(F.col("key").alias("a"), F.explode("partners").alias("b"), F.lit(1)))
             .groupBy("a", "b").agg(F.sum("together").alias("together"))
-            .withColumn("place", F.row_number().over(best)).where(F.col("place") <= PARTNERS).select("a", "b"))
-    first = cut_lineage(_verified(near, texts, percent), "links")
+            .withColumn("place", F.row_number().over(best)).where(F.col("place") <= MORE_PARTNERS))
+    near = cut_lineage(near.select("a", "b", "place"), "partners")
+    first = cut_lineage(_verified(near.where(F.col("place") <= PARTNERS).select("a", "b"), texts, percent), "links")
+    # Sets that these left apart try more partners, so that few remain to be held against whole groups.
+    roots = components(first)
+    for side in ("a", "b"):
+        near = near.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")), side, "left")
+    apart = near.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).where(F.col("place") > PARTNERS)
+    first = cut_lineage(first.union(_verified(apart.select("a", "b"), texts, percent)), "links")
     links = first.union(_group_links(often, pairs, components(first), texts, percent))
 
     roots = components(links)
