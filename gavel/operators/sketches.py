@@ -4,20 +4,14 @@ These trade exactness for memory that does not grow with the busiest group:
 
 * distinct counts use HyperLogLog sketches (``hll_sketch_agg``), which merge
   across partitions and can be stored and unioned later;
-* heavy hitters use a Misra-Gries summary per partition. A partition's rows
-  are read in Arrow batches; each batch's exact counts are merged into the
-  summary, which is then cut back to ``k`` counters by subtracting the
-  (k+1)-th largest count. Summed over partitions, a count is low by at most
-  ``T / (k + 1)`` for T rows, and never high;
+* heavy hitters use the frequent-items sketch behind ``approx_top_k``, with far more counters than there can be
+  heavy hitters, so an estimate is off by a few hundredths of a percent of all rows at most;
 * medians use ``percentile_approx`` (a Greenwald-Khanna sketch): the result is
   a value of the set whose rank is within ``1 / accuracy`` of the middle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +20,7 @@ from gavel.operators.ordered import DEFAULT_MAX_GROUP_ROWS
 from gavel.schema import FEATURE_TYPES
 
 HLL_LG_K = 12
-HEAVY_HITTER_COUNTERS = 2000
+HEAVY_HITTER_COUNTERS = 20_000
 MEDIAN_ACCURACY = 1000
 # Output names of the distinct-count columns.
 PLURALS = {"auction": "auctions", "device": "devices", "country": "countries", "ip": "ips"}
@@ -47,39 +41,20 @@ def approx_distinct_counts(bids: DataFrame, key: str = "bidder_id",
     return out.select(key, *[F.col(c).cast("long") for c in out.columns if c != key])
 
 
-def _misra_gries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            vc = batch["key"].value_counts()
-            counts = counts.add(vc, fill_value=0).astype("int64")
-            if len(counts) > k:
-                cut = counts.nlargest(k + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        yield pd.DataFrame({"key": counts.index.astype(str), "count": counts.values.astype("int64")})
-    return summarise
-
-
 def heavy_hitters(bids: DataFrame, key: str = "bidder_id", min_share: float = 0.01,
                   counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """Keys that hold at least ``min_share`` of the distinct bids, from Misra-Gries summaries.
+    """Keys that hold at least ``min_share`` of the distinct bids, from a frequent-items sketch.
 
-    Every key with at least ``min_share * T`` bids is reported; a key is
-    reported when its estimate reaches ``min_share * T - T / (2 (counters + 1))``,
-    so no key far below the share appears. The estimate is low by at most
-    ``T / (counters + 1)``.
+    A key is reported when its estimate reaches 95% of the share, which leaves room
+    for the sketch's error: every key with the full share appears, and none that is
+    far below it. No more than ``1 / (0.9 * min_share)`` keys can hold 90% of it.
     """
     distinct = bids.dropDuplicates(["bid_id"]).select(F.col(key).cast("string").alias("key"))
-    total = distinct.agg(F.count(F.lit(1)).alias("_t"))
-    summaries = distinct.where(F.col("key").isNotNull()).mapInPandas(
-        _misra_gries(counters), "key string, count long")
-    est = summaries.groupBy("key").agg(F.sum("count").alias("est_bids"))
-    slack = 1.0 / (2 * (counters + 1))
-    # One row: the total number of distinct bids.
-    x = est.crossJoin(F.broadcast(total))
-    keep = F.col("est_bids") >= (F.lit(min_share) - F.lit(slack)) * F.col("_t")
-    return x.where(keep).select(F.col("key").alias(key), F.col("est_bids").cast("long"),
-                                (F.col("est_bids") / F.col("_t")).alias("share"))
+    top = F.expr(f"approx_top_k(key, {int(1 / (0.9 * min_share)) + 1}, {counters})")
+    found = distinct.agg(F.count(F.lit(1)).alias("_t"), top.alias("_top")).select("_t", F.inline("_top"))
+    return found.where(F.col("item").isNotNull() & (F.col("count") >= 0.95 * min_share * F.col("_t"))).select(
+        F.col("item").alias(key), F.col("count").cast("long").alias("est_bids"),
+        (F.col("count") / F.col("_t")).alias("share"))
 
 
 def approx_profile_medians(bids: DataFrame, roster_ids: DataFrame, accuracy: int = MEDIAN_ACCURACY,

@@ -16,6 +16,7 @@ _UNQUOTE = "lambda f: CASE WHEN starts_with(f, '\"') THEN replace(substring(f, 2
 _FIELDS = "regexp_extract_all({c} || ',', '(\"(?:[^\"]|\"\")*\"|[^,\"]*),', 1)"
 
 _COLUMNS = ("bid_id", "bidder_id", "auction", "merchandise", "device", "time", "country", "ip", "url")
+_REQUIRED = ("bid_id", "bidder_id", "auction", "time")
 
 
 def _field(c: str) -> str:
@@ -47,7 +48,7 @@ checked AS (
   SELECT *, CASE
       WHEN line = '' OR line = header THEN 'skipped'
       WHEN header IS NULL THEN 'no_header'
-      WHEN {" OR ".join(f"COALESCE(list_position(hf, '{c}'), 0) = 0" for c in _COLUMNS)} THEN 'header_lacks_columns'
+      WHEN {" OR ".join(f"COALESCE(list_position(hf, '{c}'), 0) = 0" for c in _REQUIRED)} THEN 'header_lacks_columns'
       WHEN COALESCE(list_sum(list_transform(raw, lambda f: length(f) + 1)), 0) <> length(line) + 1 THEN 'bad_quoting'
       WHEN len(fields) <> len(hf) THEN 'field_count'
       WHEN bid_id IS NULL THEN 'bad_bid_id'

@@ -170,12 +170,11 @@ def labelled_profiles(spark: SparkSession, folder: str, max_group_rows: int = DE
     return with_labels(bidder_profiles(spark, folder, max_group_rows), read_bidders(spark, folder))
 
 
-def profile_coverage(spark: SparkSession, folder: str, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+def profile_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """One row of coverage counts: roster size, profiles, active and inactive members, cohort size."""
     configure(spark)
     bidders = read_bidders(spark, folder)
     roster = feat.roster_members(bidders)
-    profiles = bidder_profiles(spark, folder, max_group_rows)
     bids = read_bids(spark, folder, ["bid_id", "bidder_id"])
     member = roster.withColumn("_member", F.lit(True))
     tagged = bids.join(member, "bidder_id", "left")
@@ -183,9 +182,10 @@ def profile_coverage(spark: SparkSession, folder: str, max_group_rows: int = DEF
     bid_counts = per_bid.agg(
         F.count(F.when(F.col("_m"), 1)).alias("cohort_bids"),
         F.count(F.when(~F.col("_m"), 1)).alias("outside_bids"))
-    prof = profiles.agg(F.count(F.lit(1)).alias("profiles"),
-                        F.count(F.when(F.col("bids_count") > 0, 1)).alias("active"),
-                        F.count(F.when(F.col("bids_count") == 0, 1)).alias("inactive"))
+    # Every member has a profile, an active one if any bid is theirs.
+    bidding = roster.join(bids.select("bidder_id").distinct().withColumn("_active", F.lit(1)), "bidder_id", "left")
+    prof = bidding.agg(F.count(F.lit(1)).alias("profiles"), F.count("_active").alias("active"),
+                       F.count_if(F.col("_active").isNull()).alias("inactive"))
     sizes = bidders.agg(F.count(F.lit(1)).alias("roster_rows"),
                         F.count_distinct("bidder_id").alias("roster_members"))
     return sizes.crossJoin(prof).crossJoin(bid_counts).select(

@@ -86,14 +86,13 @@ def test_heavy_hitters_meet_bounds(spark, folder):
     assert (m["share"] - m["est_bids"] / t).abs().max() < 1e-12
 
 
-def test_misra_gries_on_made_up_skew(spark):
-    # A made-up log: one key holds a third of the rows, a few hold 2%, the rest are rare.
-    keys = ["hot"] * 3000 + [f"warm{i}" for i in range(5) for _ in range(180)] + [f"k{i}" for i in range(5100)]
+def test_heavy_hitter_at_exactly_the_share(spark):
+    # A made-up log: one key holds a third of the rows, one exactly 1%, one half of that, and the rest are rare.
+    keys = ["hot"] * 33_000 + ["edge"] * 1000 + ["light"] * 500 + [f"k{i}" for i in range(65_500)]
     rows = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "bid_id long, bidder_id string")
-    got = {r["bidder_id"]: r["est_bids"] for r in sketches.heavy_hitters(rows.repartition(4), counters=50).collect()}
-    t = len(keys)
-    assert set(got) == {"hot"} | {f"warm{i}" for i in range(5)}
-    assert abs(got["hot"] - 3000) <= t / 51 and all(abs(got[f"warm{i}"] - 180) <= t / 51 for i in range(5))
+    got = {r["bidder_id"]: r["est_bids"] for r in sketches.heavy_hitters(rows.repartition(4)).collect()}
+    assert set(got) == {"hot", "edge"}
+    assert abs(got["hot"] - 33_000) <= 100 and abs(got["edge"] - 1000) <= 100
 
 
 def _rank_ok(value, values) -> bool:
