@@ -23,8 +23,6 @@ so no task ever holds more than ``max_group_rows`` bids.
 
 from __future__ import annotations
 
-import datetime
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -32,8 +30,6 @@ from pyspark.sql import functions as F
 
 from gavel.operators.ordered import DEFAULT_MAX_GROUP_ROWS, has_big_groups, sequence
 
-EPOCH = datetime.datetime(1970, 1, 1)
-
 
 def earlier_greater(values: np.ndarray) -> np.ndarray:
     """For each position k, the number of positions j < k with values[j] > values[k] (non-negative ints)."""
@@ -67,7 +63,9 @@ def _count_in_group(value_col: str):
 
 def arrival_ticks(c: str = "received_at"):
     """Microseconds since 1970 of a timestamp without time zone, exact and order-preserving."""
-    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col(c))
+    at = F.col(c)
+    seconds = F.unix_date(F.to_date(at)) * F.lit(86_400).cast("long") + F.hour(at) * 3600 + F.minute(at) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), at) * 1_000_000).cast("long")
 
 
 def displaced_bids(bids: DataFrame, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:

@@ -8,10 +8,11 @@ group sizes first:
 
 * When no group exceeds ``max_group_rows``, they use one window per group, the
   cheapest plan (a single shuffle, one sort).
-* Otherwise a big group is cut into ranges of its order column; each range is
-  ranked in its own task, per-range totals are accumulated over the (small)
-  range table and carried back. Ties on time are ranked in a second level by the
-  tie-break column, so a heavy run of equal times is split as well.
+* Otherwise all rows are dealt into ranges of ``(group, order)`` with about
+  ``max_group_rows`` rows each. The ranges come from a sample of the rows, so they
+  are even in row count whatever the values look like: neither an outlier nor a
+  heavy run of equal times fills one task. Each range is ranked on its own, and
+  the totals of a group's ranges are carried over from one to the next.
 
 All results are exact; the row bound only changes how the work is spread.
 """
@@ -22,124 +23,83 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gavel.session import cut_lineage
 
 DEFAULT_MAX_GROUP_ROWS = 1_000_000
-# Big-group tables up to this many rows are broadcast to the ranking join; there
-# are at most (rows / max_group_rows) big groups, so this is rarely exceeded.
-BROADCAST_GROUP_LIMIT = 100_000
-
 UNBOUNDED = Window.unboundedPreceding
 
 
-def big_groups(sizes: DataFrame, max_group_rows: int) -> tuple[DataFrame, int]:
-    """Groups of a size table (column ``_n``) that exceed the row bound, and their number."""
-    big = sizes.where(F.col("_n") > max_group_rows)
-    return big, big.count()
-
-
 def has_big_groups(df: DataFrame, group: Sequence[str], max_group_rows: int) -> bool:
     """True when some group of ``df`` holds more than ``max_group_rows`` rows."""
     over = df.groupBy(*group).count().where(F.col("count") > max_group_rows)
     return len(over.limit(1).collect()) > 0
 
 
-def _range_chunk(order: str, max_group_rows: int, integral: bool = False) -> Column:
-    """Chunk index of a row inside a big group: equal-width ranges of the order column.
+def deal_into_ranges(df: DataFrame, order: Sequence[Column], max_rows: int) -> DataFrame:
+    """A stored copy with the number ``_range`` of each row's range in ``order``, of about ``max_rows`` rows each.
 
-    The index never decreases as the order value grows, so chunks are ranges.
-    Integer differences are taken as decimals, exact even when the range spans
-    more than the long type holds (as for 64-bit hashes), before the conversion
-    to double.
+    Bounds are sampled anew whenever the plan runs, so the numbers are stored before anything uses them twice.
     """
-    def diff(a: str, b: str) -> Column:
-        if integral:
-            return (F.col(a).cast("decimal(21,0)") - F.col(b).cast("decimal(21,0)")).cast("double")
-        return (F.col(a) - F.col(b)).cast("double")
+    ranges = max(2, -(-df.count() // max_rows))
+    return cut_lineage(df.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+
 
-    offset = diff(order, "_lo")
-    width = diff("_hi", "_lo")
-    k = F.ceil(F.col("_n") / F.lit(max_group_rows)).cast("long")
-    raw = F.floor(F.try_divide(offset * k, width)).cast("long")
-    return F.when(F.col("_n").isNull(), F.lit(0).cast("long")).otherwise(
-        F.least(F.greatest(F.coalesce(raw, F.lit(0).cast("long")), F.lit(0).cast("long")), k - 1)
-    )
+def _ranked_in_ranges(df: DataFrame, group: Sequence[str], order: Sequence[str], carry: Sequence[str],
+                      weights: Sequence[str], max_group_rows: int, descending: bool = False) -> DataFrame:
+    """As :func:`ranked`, over ranges of about ``max_group_rows`` rows that may split any group."""
+    sort = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
+    x = deal_into_ranges(df, [*[F.col(c) for c in group], *sort], max_group_rows)
+
+    w = Window.partitionBy("_range", *group).orderBy(*sort)
+    local = x.withColumn("_rank", F.row_number().over(w).cast("long"))
+    for wt in weights:
+        local = local.withColumn(f"_before_{wt}", F.coalesce(
+            F.sum(wt).over(w.rowsBetween(UNBOUNDED, -1)), F.lit(0)).cast("long"))
+    for c in carry:
+        local = local.withColumn(f"_prev_{c}", F.lag(c).over(w))
+
+    last = F.min_by if descending else F.max_by
+    totals = x.groupBy("_range", *group).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(wt).alias(f"_sum_{wt}") for wt in weights],
+        last(F.struct(F.lit(1).alias("_one"), *carry), F.struct(*order)).alias("_last"))
+    over = Window.partitionBy(*group).orderBy("_range")
+    earlier = over.rowsBetween(UNBOUNDED, -1)
+    offsets = totals.select(
+        F.col("_range").alias("_at"), *[F.col(c).alias(f"_of_{c}") for c in group],
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n"),
+        *[F.coalesce(F.sum(f"_sum_{wt}").over(earlier), F.lit(0)).alias(f"_sum_{wt}") for wt in weights],
+        F.lag("_last").over(over).alias("_last"))
+    same = F.col("_range") == F.col("_at")
+    for c in group:
+        same = same & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    first = F.col("_rank") == 1
+    added = {f"_before_{wt}": (F.col(f"_before_{wt}") + F.col(f"_sum_{wt}")).cast("long") for wt in weights}
+    added |= {f"_prev_{c}": F.when(first, F.col("_last")[c]).otherwise(F.col(f"_prev_{c}")) for c in carry}
+    added["_rank"] = (F.col("_rank") + F.col("_n")).cast("long")
+    return local.join(offsets, same).select(*df.columns, *[value.alias(name) for name, value in added.items()])
 
 
 def ranked(df: DataFrame, group: Sequence[str], order: str, *,
            carry: Sequence[str] = (), weights: Sequence[str] = (),
            max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
-           sizes: DataFrame | None = None,
            descending: bool = False) -> DataFrame:
     """Rank rows inside each group by ``order``, a column unique within the group.
 
     Adds ``_rank`` (1-based position), ``_before_<w>`` (sum of weight ``w`` over
     the earlier rows, 0 on the first) and ``_prev_<c>`` (``c`` on the previous
-    row, null on the first). ``sizes`` may carry precomputed ``_n``, ``_lo`` and
-    ``_hi`` (row count, smallest and largest order value) per group.
+    row, null on the first).
     """
-    group = list(group)
-    sort_col = F.col(order).desc() if descending else F.col(order).asc()
-    if sizes is None:
-        sizes = df.groupBy(*group).agg(
-            F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
-    big, n_big = big_groups(sizes, max_group_rows)
-
-    if n_big == 0:
-        w = Window.partitionBy(*group).orderBy(sort_col)
-        out = df.withColumn("_rank", F.row_number().over(w).cast("long"))
-        for wt in weights:
-            out = out.withColumn(f"_before_{wt}", F.coalesce(
-                F.sum(wt).over(w.rowsBetween(UNBOUNDED, -1)), F.lit(0)).cast("long"))
-        for c in carry:
-            out = out.withColumn(f"_prev_{c}", F.lag(c).over(w))
-        return out
-
-    big = big.select(*group, "_n", "_lo", "_hi")
-    if n_big <= BROADCAST_GROUP_LIMIT:
-        big = F.broadcast(big)
-    integral = isinstance(df.schema[order].dataType, T.IntegralType)
-    chunk = _range_chunk(order, max_group_rows, integral)
-    if descending:
-        k = F.ceil(F.col("_n") / F.lit(max_group_rows)).cast("long")
-        chunk = F.when(F.col("_n").isNull(), F.lit(0).cast("long")).otherwise(k - 1 - chunk)
-    x = df.join(big, group, "left").withColumn("_chunk", chunk).drop("_n", "_lo", "_hi")
-
-    w = Window.partitionBy(*group, "_chunk").orderBy(sort_col)
-    local = x.withColumn("_lrank", F.row_number().over(w))
+    if has_big_groups(df, group, max_group_rows):
+        return _ranked_in_ranges(df, group, [order], carry, weights, max_group_rows, descending)
+    w = Window.partitionBy(*group).orderBy(F.col(order).desc() if descending else F.col(order).asc())
+    out = df.withColumn("_rank", F.row_number().over(w).cast("long"))
     for wt in weights:
-        local = local.withColumn(f"_lbefore_{wt}", F.coalesce(
+        out = out.withColumn(f"_before_{wt}", F.coalesce(
             F.sum(wt).over(w.rowsBetween(UNBOUNDED, -1)), F.lit(0)).cast("long"))
     for c in carry:
-        local = local.withColumn(f"_lprev_{c}", F.lag(c).over(w))
-
-    pick = F.min_by if descending else F.max_by
-    aggs = [F.count(F.lit(1)).alias("_cn")] + [F.sum(wt).alias(f"_cs_{wt}") for wt in weights]
-    if carry:
-        aggs.append(pick(F.struct(*[F.col(c).alias(c) for c in carry]), F.col(order)).alias("_last"))
-    summary = local.groupBy(*group, "_chunk").agg(*aggs)
-    ws = Window.partitionBy(*group).orderBy("_chunk")
-    cols = [*group, "_chunk",
-            F.coalesce(F.sum("_cn").over(ws.rowsBetween(UNBOUNDED, -1)), F.lit(0)).alias("_off")]
-    cols += [F.coalesce(F.sum(f"_cs_{wt}").over(ws.rowsBetween(UNBOUNDED, -1)), F.lit(0))
-             .alias(f"_offw_{wt}") for wt in weights]
-    if carry:
-        cols.append(F.lag("_last").over(ws).alias("_prev_last"))
-    summary = summary.select(*cols)
-
-    out = local.join(summary, [*group, "_chunk"], "inner")
-    out = out.withColumn("_rank", (F.col("_off") + F.col("_lrank")).cast("long"))
-    for wt in weights:
-        out = out.withColumn(f"_before_{wt}", (F.col(f"_offw_{wt}") + F.col(f"_lbefore_{wt}")).cast("long"))
-    for c in carry:
-        out = out.withColumn(f"_prev_{c}", F.when(F.col("_lrank") == 1, F.col("_prev_last")[c])
-                             .otherwise(F.col(f"_lprev_{c}")))
-    drop = ["_chunk", "_lrank", "_off", "_prev_last"]
-    drop += [f"_lbefore_{wt}" for wt in weights] + [f"_offw_{wt}" for wt in weights]
-    drop += [f"_lprev_{c}" for c in carry]
-    return out.drop(*drop)
+        out = out.withColumn(f"_prev_{c}", F.lag(c).over(w))
+    return out
 
 
 def sequence(df: DataFrame, key: str, *, time: str = "time", tiebreak: str = "bid_id",
@@ -171,32 +131,8 @@ def sequence(df: DataFrame, key: str, *, time: str = "time", tiebreak: str = "bi
 
     if dedupe:
         df = df.dropDuplicates([tiebreak])
-    last_aggs = []
-    if carry:
-        last_aggs.append(F.max_by(F.struct(*[F.col(c).alias(c) for c in carry]), F.col(tiebreak)).alias("_tlast"))
-    per_time = df.groupBy(key, time).agg(
-        F.count(F.lit(1)).alias("_tn"), F.min(tiebreak).alias("_tlo"), F.max(tiebreak).alias("_thi"), *last_aggs)
-
-    # Level 1: distinct times of each key, weighted by how many rows share the time.
-    level1 = ranked(per_time.select(key, time, "_tn", *(["_tlast"] if carry else [])), [key], time,
-                    carry=[time] + (["_tlast"] if carry else []), weights=["_tn"],
-                    max_group_rows=max_group_rows)
-    level1 = level1.select(key, time, F.col("_before__tn").alias("_tbefore"),
-                           F.col(f"_prev_{time}").alias("_tprev_time"),
-                           *([F.col("_prev__tlast").alias("_tprev_last")] if carry else []))
-    # Level 2: rows sharing one time, ordered by the tie-break.
-    tie_sizes = per_time.select(key, time, F.col("_tn").alias("_n"),
-                                F.col("_tlo").alias("_lo"), F.col("_thi").alias("_hi"))
-    level2 = ranked(df, [key, time], tiebreak, carry=carry, max_group_rows=max_group_rows, sizes=tie_sizes)
-
-    out = level2.join(level1, [key, time], "inner")
-    first_of_time = F.col("_rank") == 1
-    out = out.withColumn("_pos", (F.col("_tbefore") + F.col("_rank")).cast("long"))
-    out = out.withColumn("_prev_time", F.when(first_of_time, F.col("_tprev_time")).otherwise(F.col(time)))
-    for c in carry:
-        out = out.withColumn(f"_prev_{c}", F.when(first_of_time, F.col("_tprev_last")[c])
-                             .otherwise(F.col(f"_prev_{c}")))
-    out = out.drop("_rank", "_tbefore", "_tprev_time", "_tprev_last")
+    out = _ranked_in_ranges(df, [key], [time, tiebreak], [time, *carry], [], max_group_rows)
+    out = out.withColumnRenamed("_rank", "_pos")
     # The split plan reads its input several times and feeds several aggregates;
     # a stored copy in the shared folder cuts that lineage once.
     return cut_lineage(out, "sequence")

@@ -1,11 +1,13 @@
-"""Reading the auction tables from a folder of Parquet files.
+"""Reading the auction tables from a folder of Parquet or headed CSV files.
 
-Each table lives at ``<folder>/<name>.parquet``. Columns are selected and cast by
+Each table lives at ``<folder>/<name>.parquet`` or, where there is none, at
+``<folder>/<name>.csv``. Columns are selected and cast by
 name, so extra columns or a different column order in the files do not matter.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +28,24 @@ def stream_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    """The stored table; a CSV table has text columns named by its header, and empty fields are null."""
+    try:
+        return spark.read.parquet(table_path(folder, name))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+            .csv(f"{folder.rstrip('/')}/{name}.csv"))
 
 
 def read_bids(spark: SparkSession, folder: str, columns=BID_COLUMNS) -> DataFrame:
-    """The raw bid log, typed; copies of re-delivered bids are kept."""
+    """The raw bid log, typed; copies of re-delivered bids are kept.
+
+    A log without ``received_at``, as CSV exports often are, has nulls there.
+    """
     df = read_table(spark, folder, "bids")
+    if "received_at" not in df.columns:
+        df = df.withColumn("received_at", F.lit(None))
     return df.select(*[F.col(c).cast(BID_TYPES[c]).alias(c) for c in columns])
 
 
