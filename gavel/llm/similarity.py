@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.llm.components import components
-from gavel.llm.texts import MAX_VOCABULARY, HashReader, map_texts, text_slices
+from gavel.llm.texts import MAX_VOCABULARY, HashReader, map_texts, store_by_key, text_slices
 from gavel.session import cut_lineage
 
 WORDS = 5
@@ -173,7 +173,8 @@ def jaccard_components(documents: DataFrame, percent: int = PERCENT) -> DataFram
     often = shared.where(F.col("sets") > FEW_SETS)
     kept = pairs.select("a").union(pairs.select("b")).union(often.select("key")).distinct().toDF("key")
     ids = sets.join(kept, "key").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    texts = cut_lineage(_sets_of(documents, ids.select("doc_id")), "opened-sets")
+    # The sets are by far the largest table and are joined by key again and again, so only the other sides move.
+    texts, forget = store_by_key(_sets_of(documents, ids.select("doc_id")), "key", "opened-sets")
 
     best = Window.partitionBy("a").orderBy(F.desc("together"), "b")
     near = (pairs.select("a", "b", "together")
@@ -191,6 +192,7 @@ def jaccard_components(documents: DataFrame, percent: int = PERCENT) -> DataFram
     links = first.union(_group_links(often, pairs, components(first), texts, percent))
 
     roots = components(links)
+    forget()
     placed = sets.join(roots, sets["key"] == roots["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "key").alias("group"))
     smallest = placed.where(F.col("n_shingles") > 0).groupBy("group").agg(F.min("doc_id").alias("component_id"))

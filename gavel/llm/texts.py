@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -10,6 +11,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gavel.session import new_work_folder
+
 BATCH_BYTES = 4 << 20  # text handled at once inside a task; one longer document is handled alone
 MAX_VOCABULARY = 300_000  # distinct words a task remembers before it starts afresh
 
@@ -123,3 +126,17 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, column: str, folds:
     chosen = hash_sample(known, "doc_id", limit, known.count())
     return (documents.select("doc_id", "text").where(F.col("text").isNotNull())
             .join(F.broadcast(chosen), "doc_id"))
+
+
+def store_by_key(df: DataFrame, key: str, name: str = "stage") -> tuple[DataFrame, Callable[[], None]]:
+    """Store ``df`` in the shared folder in buckets of ``key``, so that joins by it do not shuffle the table.
+
+    Spark keeps the bucketing in the session's catalogue. The second value takes
+    the entry out again once no plan reads the table any more; the files stay.
+    """
+    spark = df.sparkSession
+    table = f"gavel_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.write.format("parquet").bucketBy(buckets, key)
+     .option("path", new_work_folder(spark, name)).saveAsTable(table))
+    return spark.table(table), lambda: spark.sql(f"DROP TABLE IF EXISTS {table}") and None
