@@ -22,6 +22,7 @@ from gavel.operators import prepare as prep
 from gavel.plans import profiles as prof
 from gavel.schema import FEATURE_NAMES
 from gavel.session import configure, cut_lineage, new_work_folder
+from gavel.sources.tables import read_table
 
 VALIDATION_RUN = "validation"
 
@@ -94,14 +95,23 @@ class TrainedModel:
 _RUNS: dict = {}
 
 
+def _files_read(spark: SparkSession, folder: str) -> tuple:
+    """Rows and latest file change of the tables that training reads."""
+    return tuple(tuple(read_table(spark, folder, name).agg(
+        F.count(F.lit(1)), F.max("_metadata.file_modification_time")).first()) for name in ("bids", "bidders"))
+
+
 def train_bot_model(spark: SparkSession, folder: str, seed: int = prep.DEFAULT_SEED,
                     hidden=mdl.HIDDEN_LAYERS, max_epochs: int = mdl.MAX_EPOCHS,
-                    patience: int = mdl.PATIENCE) -> TrainedModel:
+                    patience: int = mdl.PATIENCE, target: str | None = None) -> TrainedModel:
     """Profiles, split, scaling, balancing, training with early stopping, tuning, saving.
 
-    Runs once per session, folder and settings; later calls reuse the saved run.
+    The model and its reports go to ``target``, a folder that must not hold a
+    model yet, or else to a new one in the shared folder. Runs once per session,
+    tables and settings; later calls reuse the saved run until the tables change.
     """
-    key = (spark.sparkContext.applicationId, folder, seed, tuple(hidden), max_epochs, patience)
+    key = (spark.sparkContext.applicationId, folder, _files_read(spark, folder), seed, tuple(hidden), max_epochs,
+           patience, target)
     if key in _RUNS:
         return _RUNS[key]
     p = prepare(spark, folder, seed, checkpoint=True)
@@ -119,7 +129,7 @@ def train_bot_model(spark: SparkSession, folder: str, seed: int = prep.DEFAULT_S
         # The scaler statistics are one row per feature.
         stats_rows = p.stats.collect()
         model = mdl.screening_model(stats_rows, result.network, threshold)
-        base = new_work_folder(spark, "bot-model")
+        base = target.rstrip("/") if target else new_work_folder(spark, "bot-model")
         model_path = f"{base}/model"
         model.write().save(model_path)
         reports = f"{base}/reports"
@@ -193,14 +203,14 @@ def _load_in_new_session(spark: SparkSession, path: str) -> PipelineModel:
     return PipelineModel.read().session(spark.newSession()).load(path)
 
 
-def candidate_screening(spark: SparkSession, folder: str) -> DataFrame:
+def candidate_screening(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Every distinct candidate scored by the saved model; the flagged rows are the review list.
 
-    Writes the scored list and the review list next to the model and returns the
+    ``model_path`` names a model saved earlier (``<target>/model`` of a training
+    run); without it, one is trained on the folder's labelled roster. Writes the scored list and the review list next to the model and returns the
     scored list as stored.
     """
-    run = train_bot_model(spark, folder)
-    model = PipelineModel.load(run.model_path)
+    model = PipelineModel.load(model_path or train_bot_model(spark, folder).model_path)
     profiles = prof.candidate_profiles(spark, folder)
     scored = mdl.score_profiles(model, profiles)
     out = new_work_folder(spark, "screening")

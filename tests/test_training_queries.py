@@ -106,3 +106,15 @@ def test_labelled_profiles_feed_vectors(spark):
     v = T.feature_vectors(spark, folder)
     assert v.count() == P.labelled_profiles(spark, folder).count()
     assert v.where(F.size("features") != 24).count() == 0
+
+
+def test_saved_model_screens_candidates_without_training(spark, tmp_path, monkeypatch):
+    folder = sf_dir("sf0.001")
+    run = T.train_bot_model(spark, folder, hidden=(4,), max_epochs=2, patience=1, target=f"{tmp_path}/bots")
+    assert run.model_path == f"{tmp_path}/bots/model"
+    monkeypatch.setattr(T, "train_bot_model", None)
+    screened = T.candidate_screening(spark, folder, model_path=run.model_path)
+    rows = {r["bidder_id"]: r for r in screened.collect()}
+    expected = mdl.score_profiles(run.model, P.candidate_profiles(spark, folder)).collect()
+    assert {r["bidder_id"]: r["score"] for r in expected} == {k: r["score"] for k, r in rows.items()}
+    assert all(r["flagged"] == (r["score"] >= run.threshold) for r in rows.values())
