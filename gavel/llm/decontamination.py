@@ -6,12 +6,14 @@ directions that tell the items apart. Every document is cut into overlapping
 windows, and windows whose latent vector points the same way as an item's are
 candidates. A candidate is a leak if the item's words appear around the window in
 the item's order (longest common subsequence), and its rarest words, which carry
-the answer, are among them.
+the answer, are among them. As no leak can lack the answer, only windows with
+enough of its words around them get a latent vector.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from math import ceil
 from zlib import crc32
 
 import numpy as np
@@ -26,9 +28,6 @@ BUCKETS = 1 << 16  # hashed words
 DIRECTIONS = 96
 STEP = 12  # words; a window is two steps long
 SIMILAR = 0.5  # latent cosine that makes a window a candidate
-COMMON_SHARE = 1e-4  # of all words; more frequent ones say nothing about an item
-COMMON_COUNT = 50  # but no word is common below this count
-KNOWN_WORDS = 3  # words of the items that a window needs to be looked at
 IN_ORDER = 0.6  # share of an item's words that must appear in order
 ANSWER_SHARE = 0.25  # rarest words of an item that count as its answer
 ANSWER_FOUND = 0.5
@@ -60,7 +59,7 @@ class BucketReader:
 
 
 def word_rarity(documents: DataFrame) -> np.ndarray:
-    """Weight of each bucket: the logarithm of how rarely its words occur in all documents, 0 for common words."""
+    """Weight of each bucket: the logarithm of how rarely its words occur in all documents, never 0."""
 
     def count(batches):
         reader, total = BucketReader(), np.zeros(BUCKETS)
@@ -70,8 +69,7 @@ def word_rarity(documents: DataFrame) -> np.ndarray:
         yield pa.record_batch({"values": pa.array([total.tobytes()], pa.binary())})
 
     total = summed(map_texts(documents.select("text"), count, "values binary"), (BUCKETS,))
-    common = total > max(COMMON_SHARE * total.sum(), COMMON_COUNT)
-    return np.where(common, 0, np.log((total.sum() + 1) / (total + 1)))
+    return np.log1p((total.sum() + 1) / (total + 1))
 
 
 def latent_directions(items: DataFrame, rarity: np.ndarray, rounds: int = 3, seed: int = 4) -> np.ndarray:
@@ -87,7 +85,7 @@ def latent_directions(items: DataFrame, rarity: np.ndarray, rounds: int = 3, see
             seen[np.concatenate([*reader.read(texts)[0], np.empty(0, np.int64)])] = 1
         yield pa.record_batch({"values": pa.array([seen.tobytes()], pa.binary())})
 
-    words = np.flatnonzero(summed(map_texts(items, used, "values binary"), (BUCKETS,)) * rarity)
+    words = np.flatnonzero(summed(map_texts(items, used, "values binary"), (BUCKETS,)))
     place = np.zeros(BUCKETS, np.int64)
     place[words] = np.arange(len(words))
     width = min(DIRECTIONS, len(words))
@@ -98,7 +96,6 @@ def latent_directions(items: DataFrame, rarity: np.ndarray, rounds: int = 3, see
             reader, total = BucketReader(), np.zeros(basis.shape)
             for _, texts in text_slices(batches):
                 for found in reader.read(texts)[0]:
-                    found = found[rarity[found] > 0]
                     row, weight = place[found], rarity[found]
                     np.add.at(total, row, np.outer(weight, weight @ basis[row]))
             yield pa.record_batch({"values": pa.array([total.tobytes()], pa.binary())})
@@ -122,6 +119,11 @@ def common_subsequence(item: list[bytes], text: list[bytes]) -> int:
     return len(item) - row.bit_count()
 
 
+def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Whole numbers counted up from each start, as many as its length says."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
 class ItemIndex:
     """Latent vectors and words of a block of items, ready to be compared with documents."""
 
@@ -135,47 +137,67 @@ class ItemIndex:
         rows = [place[[bucket(w) for w in own]] for own in self.words]
         vectors = np.stack([self.weighted[row].sum(0) for row in rows])
         self.vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-        self.needed = min(KNOWN_WORDS, *[max(1, int((row < len(self.rows)).sum())) for row in rows])
         self.answers = []
         for own in self.words:
             rare = sorted(set(own), key=lambda w: (-rarity[bucket(w)], w))
             self.answers.append(set(rare[:max(1, round(ANSWER_SHARE * len(rare)))]))
+        self.lengths = np.array([len(own) for own in self.words])
+        self.needed = np.array([ceil(ANSWER_FOUND * len(answer)) for answer in self.answers])
+        pairs = np.array(sorted({(bucket(w), i) for i, answer in enumerate(self.answers) for w in answer}))
+        self.answer_items = pairs[:, 1]  # in the order of their buckets
+        self.answer_ends = np.cumsum(np.bincount(pairs[:, 0], minlength=BUCKETS))
 
     def places(self) -> np.ndarray:
         place = np.full(BUCKETS, len(self.rows), np.int32)
         place[self.rows] = np.arange(len(self.rows))
         return place
 
+    def near_answers(self, flat: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, step and item of every window with enough of the item's answer words around it to be a leak."""
+        n_items = np.diff(self.answer_ends, prepend=0)
+        at = np.flatnonzero(n_items[flat])
+        times = n_items[flat[at]]
+        item = self.answer_items[_runs(self.answer_ends[flat[at]] - times, times)]
+        at = np.repeat(at, times)
+        order = np.lexsort((at, item))
+        at, item = at[order], item[order]
+        # The first and last of as many answer words of one item, in one text, as a leak needs.
+        last = np.arange(len(at)) + self.needed[item] - 1
+        first = np.flatnonzero(last < len(at))
+        last = last[first]
+        text = np.searchsorted(ends, at[first], "right")
+        some = (item[first] == item[last]) & (at[last] < ends[text])
+        first, last, text = first[some], last[some], text[some]
+        item, start = item[first], np.concatenate([[0], ends[:-1]])[text]
+        reach = self.lengths[item]
+        low = np.maximum((at[last] - start - 2 * STEP - reach) // STEP + 1, 0)
+        high = np.minimum((at[first] - start + reach) // STEP, (ends[text] - start - 1) // STEP)
+        times = np.maximum(high - low + 1, 0)
+        found = np.stack([np.repeat(text, times), _runs(low, times), np.repeat(item, times)])
+        return tuple(np.unique(found, axis=1))
+
     def candidates(self, found: list[np.ndarray], place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, first word and item of every window that points the way of an item."""
-        steps = np.array([-(-len(f) // STEP) for f in found])
-        first = np.cumsum(steps) - steps
         flat = np.concatenate([*found, np.empty(0, np.int64)])
-        lengths = np.array([len(f) for f in found])
-        at = np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        step = np.repeat(first, lengths) + at // STEP
-        known = np.flatnonzero(place[flat] < len(self.rows))
+        if len(found) > 1 and np.diff(self.answer_ends, prepend=0)[flat].sum() > CELLS:
+            half = len(found) // 2
+            left, right = self.candidates(found[:half], place), self.candidates(found[half:], place)
+            return tuple(np.concatenate([a, b]) for a, b in zip(left, (right[0] + half, *right[1:])))
+        ends = np.cumsum([len(f) for f in found])
+        text, step, item = self.near_answers(flat, ends)
+        if not len(text):
+            return text, step, item
         # A window is a step and the one after it, if that belongs to the same text.
-        counts = np.bincount(step[known], minlength=int(steps.sum()) + 1)
-        owner = np.repeat(np.arange(len(found)), steps)
-        paired = np.append(owner[1:] == owner[:-1], False)[:len(owner)]
-        windows = np.flatnonzero(counts[:-1] + counts[1:] * paired >= self.needed)
-        if not len(windows):
-            return (np.empty(0, np.int64),) * 3
-        used = np.zeros(len(counts), bool)
-        used[windows], used[windows[paired[windows]] + 1] = True, True
-        known = known[used[step[known]]]
-        row = np.cumsum(used) - 1  # sums are kept for the steps in use
-        sums = segment_sums(self.weighted, place[flat[known]], np.cumsum(counts[used]))
-        vectors = sums[row[windows]]
-        vectors[paired[windows]] += sums[row[windows[paired[windows]] + 1]]
+        start = (ends - [len(f) for f in found])[text] + step * STEP
+        starts, window = np.unique(start, return_inverse=True)
+        sizes = np.minimum(starts + 2 * STEP, ends[np.searchsorted(ends, starts, "right")]) - starts
+        vectors = segment_sums(self.weighted, place[flat[_runs(starts, sizes)]], np.cumsum(sizes))
         vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-        hits, size = [], max(1, CELLS // len(self.ids))
-        for low in range(0, len(windows), size):
-            window, item = np.nonzero(vectors[low:low + size] @ self.vectors.T >= SIMILAR)
-            hits.append(np.stack([windows[window + low], item]))
-        window, item = np.concatenate(hits, axis=1)
-        return owner[window], (window - first[owner[window]]) * STEP, item
+        size = max(1, CELLS // vectors.shape[1])
+        cosine = np.concatenate([np.einsum("ij,ij->i", vectors[window[low:low + size]], self.vectors[item[low:low + size]])
+                                 for low in range(0, len(window), size)])
+        similar = cosine >= SIMILAR
+        return text[similar], step[similar] * STEP, item[similar]
 
     def leak(self, text: list[bytes], start: int, item: int) -> float:
         """Share of the item's words found in order around the window, or 0 if its answer is not there."""

@@ -220,6 +220,18 @@ def test_leaks_whole_and_reworded(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(5, 2), (6, 3)}
 
 
+def test_leaks_in_a_third_of_the_documents(spark):
+    rng = random.Random(13)
+    items = [prose(rng, 25), " ".join(rng.choices(SYLLABLES, k=30)), *(prose(rng, 25) for _ in range(10))]
+    texts = [prose(rng, 100) for _ in range(300)]
+    for i in range(100):
+        texts[i] += " " + items[0] + " " + prose(rng, 10)
+    texts[200] += " " + items[1]  # every word of this item is frequent in all documents
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_leaks(documents(spark, texts), bench).where("overlap = 1").collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, 0) for i in range(100)} | {(200, 1)}
+
+
 def test_longest_common_subsequence():
     rng = random.Random(10)
     for _ in range(50):
