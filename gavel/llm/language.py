@@ -5,6 +5,10 @@ sequences, counted in documents of known language, say how well each of those
 fits. A Viterbi pass over the words of a text then finds the best sequence of
 languages, where every change of language costs a fixed penalty, so single odd
 words do not break a passage apart.
+
+Some languages put no spaces between words, so a whole paragraph can look like
+one word. Words are therefore cut where the script changes and after a number of
+letters, and each piece counts as a word of its own.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ UNKNOWN = "und"
 BUCKETS = 1 << 15
 MAX_LABELLED = 20_000
 SWITCH_PENALTY = 12.0  # in nats: about the evidence of three clear words
-MAX_WORD = 64  # characters of one word that count as evidence
+MAX_PIECE = 32  # letters; few words of spaced languages are longer
 # First and last code point of the scripts that decide between languages; everything else counts as one script.
 SCRIPTS = {
     "Latin": (0x0041, 0x024F), "Greek": (0x0370, 0x03FF), "Cyrillic": (0x0400, 0x052F), "Armenian": (0x0530, 0x058F),
@@ -47,7 +51,7 @@ def letters_of(words: list[bytes]) -> list[str]:
 
 def sequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed sequences of two to four characters, word ends included: word number and bucket."""
-    padded = [f" {word[:MAX_WORD]} " for word in words]
+    padded = [f" {word} " for word in words]
     lengths = np.array([len(p) for p in padded], np.int64)
     codes = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     owner = np.repeat(np.arange(len(padded)), lengths)
@@ -62,11 +66,30 @@ def sequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(where), np.concatenate(bucket)
 
 
-def scripts_of(words: list[str]) -> np.ndarray:
-    """Script number of each word's first letter; the last number stands for any other script."""
-    first = np.array([ord(w[0]) if w else 0 for w in words], np.int64)
-    number = np.searchsorted(STARTS, first, "right") - 1
-    return np.where((number >= 0) & (first <= STOPS[number]), number, len(SCRIPTS))
+def cut_words(words: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Pieces of at most ``MAX_PIECE`` letters of one script, the script number of each, and how many each word has.
+
+    A letter of none of the ``SCRIPTS`` goes with its neighbours; a piece of such
+    letters alone gets the last number. A word without letters is one empty piece.
+    """
+    text = "".join(f"{word} " for word in words)
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+    lengths = np.array([len(word) + 1 for word in words], np.int64)
+    at, ends = np.arange(len(codes)), np.cumsum(lengths)
+    first, end = np.repeat(ends - lengths, lengths), np.repeat(ends, lengths)
+    number = np.searchsorted(STARTS, codes, "right") - 1
+    script = np.where((number >= 0) & (codes <= STOPS[number]), number, len(SCRIPTS))
+    known = script < len(SCRIPTS)
+    before = np.maximum.accumulate(np.where(known, at, -1))
+    after = np.minimum.accumulate(np.where(known, at, len(at))[::-1])[::-1]
+    script = script[np.where(before >= first, before, np.where(after < end, after, at))]
+    new = at == first
+    new[1:] |= script[1:] != script[:-1]
+    run = np.maximum.accumulate(np.where(new, at, 0))
+    letter = at < end - 1
+    starts = np.flatnonzero((at == first) | letter & ((at - run) % MAX_PIECE == 0))
+    pieces = [text[a:b].rstrip(" ") for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(text)])]
+    return pieces, script[starts], np.diff(np.searchsorted(starts, ends), prepend=0)
 
 
 def fit_languages(documents: DataFrame, folds: int = 4, held_out: int = 2, max_labelled: int = MAX_LABELLED,
@@ -86,9 +109,10 @@ def fit_languages(documents: DataFrame, folds: int = 4, held_out: int = 2, max_l
             for lang, text in zip(batch.column(batch.schema.get_field_index("lang")).to_pylist(), texts):
                 words = [w for w in letters_of(text.split()) if w]
                 if words:
+                    pieces, scripts, _ = cut_words(words)
                     total = totals.setdefault(lang, np.zeros(BUCKETS + len(SCRIPTS) + 1))
-                    total[:BUCKETS] += np.bincount(sequences(words)[1], minlength=BUCKETS)
-                    total[BUCKETS:] += np.bincount(scripts_of(words), minlength=len(SCRIPTS) + 1)
+                    total[:BUCKETS] += np.bincount(sequences(pieces)[1], minlength=BUCKETS)
+                    total[BUCKETS:] += np.bincount(scripts, minlength=len(SCRIPTS) + 1)
         for lang, total in totals.items():
             cells = np.flatnonzero(total)
             yield pa.record_batch({"lang": pa.array([lang] * len(cells), pa.string()),
@@ -105,11 +129,11 @@ def fit_languages(documents: DataFrame, folds: int = 4, held_out: int = 2, max_l
     return LanguageModel(languages, np.log(counts / counts.sum(0)).astype(np.float32), allowed)
 
 
-def word_scores(model: LanguageModel, words: list[str]) -> np.ndarray:
+def word_scores(model: LanguageModel, words: list[str], scripts: np.ndarray) -> np.ndarray:
     """Score of every word in every language, relative to its best one; words without letters say nothing."""
     where, bucket = sequences(words)
     scores = np.stack([np.bincount(where, model.weights[bucket, k], len(words)) for k in range(len(model.languages))], 1)
-    scores = np.where(model.allowed[scripts_of(words)], scores, -1e3)
+    scores = np.where(model.allowed[scripts], scores, -1e3)
     scores -= scores.max(1, keepdims=True)
     scores[[not word for word in words]] = 0
     return np.maximum(scores, -50).astype(np.float32)
@@ -149,24 +173,32 @@ def label_languages(documents: DataFrame, model: LanguageModel, spans: bool = Tr
 
     Returns ``doc_id``, ``lang_pred``, ``score`` (share of the text's letters in
     that language) and ``spans``: first word, last word and language of each
-    passage. A null text or one without letters is ``und`` with score 0 and no
+    passage. A word in which the language changes belongs to the passages on both
+    sides. A null text or one without letters is ``und`` with score 0 and no
     spans.
     """
     languages = np.array([*model.languages, UNKNOWN], object)
 
     def label(batches):
         words, scores, letters = Vocabulary(), np.empty((0, len(model.languages)), np.float32), np.empty(0, np.int64)
+        stops = np.zeros(1, np.int64)  # where the pieces of each word end, after a leading 0
         for batch, texts in text_slices(batches):
-            if len(words) > MAX_VOCABULARY:
-                words, scores, letters = Vocabulary(), scores[:0], letters[:0]
+            if len(scores) > MAX_VOCABULARY:
+                words, scores, letters, stops = Vocabulary(), scores[:0], letters[:0], stops[:1]
             numbers = [words.numbers(text.split()) for text in texts]
             if words.fresh:
-                plain = letters_of(words.fresh)
-                scores = np.concatenate([scores, word_scores(model, plain)])
-                letters = np.concatenate([letters, [len(p) for p in plain]])
+                pieces, scripts, counts = cut_words(letters_of(words.fresh))
+                scores = np.concatenate([scores, word_scores(model, pieces, scripts)])
+                letters = np.concatenate([letters, [len(p) for p in pieces]])
+                stops = np.concatenate([stops, stops[-1] + np.cumsum(counts)])
                 words.fresh.clear()
-            ends = np.cumsum([len(n) for n in numbers])
             flat = np.concatenate([*numbers, np.empty(0, np.int64)])
+            counts = stops[flat + 1] - stops[flat]
+            last = np.cumsum(counts)
+            word_ends = np.cumsum([len(n) for n in numbers])
+            ends = np.concatenate([[0], last])[word_ends]
+            word = np.repeat(np.arange(len(flat)), counts)
+            flat = np.arange(len(word)) + np.repeat(stops[flat + 1] - last, counts)
             path = best_paths(scores, flat, ends)
             owner = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
             share = np.bincount(owner * len(languages) + path, letters[flat], len(texts) * len(languages))
@@ -177,8 +209,9 @@ def label_languages(documents: DataFrame, model: LanguageModel, spans: bool = Tr
                    "lang_pred": pa.array(languages[top], pa.string()),
                    "score": pa.array(share.max(1) / np.maximum(total, 1), pa.float64())}
             if spans:
-                out["spans"] = pa.array([_spans(part, languages) if some else [] for part, some in
-                                         zip(np.split(path, ends[:-1]), total > 0)], SPANS)
+                word -= np.repeat(np.concatenate([[0], word_ends[:-1]]), np.diff(ends, prepend=0))
+                out["spans"] = pa.array([_spans(part, own, languages) if some else [] for part, own, some in
+                                         zip(np.split(path, ends[:-1]), np.split(word, ends[:-1]), total > 0)], SPANS)
             yield pa.record_batch(out)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
@@ -195,7 +228,7 @@ def label_languages(documents: DataFrame, model: LanguageModel, spans: bool = Tr
 SPANS = pa.list_(pa.struct([("first_word", pa.int32()), ("last_word", pa.int32()), ("lang", pa.string())]))
 
 
-def _spans(path: np.ndarray, languages: np.ndarray) -> list[dict]:
+def _spans(path: np.ndarray, word: np.ndarray, languages: np.ndarray) -> list[dict]:
     starts = np.flatnonzero(np.diff(path, prepend=-1))
     stops = np.append(starts[1:], len(path)) - 1
-    return [{"first_word": int(a), "last_word": int(b), "lang": languages[path[a]]} for a, b in zip(starts, stops)]
+    return [{"first_word": int(word[a]), "last_word": int(word[b]), "lang": languages[path[a]]} for a, b in zip(starts, stops)]

@@ -75,6 +75,32 @@ def test_language_spans_of_mixed_text(spark):
     assert [(found[i]["lang_pred"], found[i]["score"], found[i]["spans"]) for i in (1, 2)] == [("und", 0.0, [])] * 2
 
 
+def test_languages_without_spaces(spark):
+    # Random letters of each script stand for languages; "cc" and "dd" share one.
+    rng = random.Random(14)
+    kinds = {"aa": SYLLABLES, "cc": [chr(0x4E00 + i) for i in range(40)], "dd": [chr(0x5E00 + i) for i in range(40)]}
+
+    def unspaced(lang, n):
+        return "".join(rng.choices(kinds[lang], k=n))
+
+    langs = [("aa", "cc", "dd")[i % 3] for i in range(120)]
+    texts = [prose(rng, 40) if g == "aa" else unspaced(g, 200) for g in langs]
+    model = language.fit_languages(documents(spark, texts, lang=langs))
+    tried = ["ba " + unspaced("cc", 96) + unspaced("dd", 320), "bakori" + unspaced("cc", 300)]
+    found = by_id(language.label_languages(documents(spark, tried), model))
+    assert [found[i]["lang_pred"] for i in (0, 1)] == ["dd", "cc"]
+    assert [(s["first_word"], s["last_word"], s["lang"]) for s in found[0]["spans"]][-2:] == [(1, 1, "cc"), (1, 1, "dd")]
+    assert math.isclose(found[0]["score"], 320 / 418)
+
+
+def test_words_are_cut_at_scripts_and_length():
+    pieces, scripts, counts = language.cut_words(["việt", "", "ab漢字々かな", "x" * 64, "ấn"])
+    assert pieces == ["việt", "", "ab", "漢字々", "かな", "x" * 32, "x" * 32, "ấn"]
+    assert counts.tolist() == [1, 1, 3, 2, 1]
+    names = [*language.SCRIPTS, None]
+    assert [names[i] for i in scripts] == ["Latin", None, "Latin", "Han", "Kana", "Latin", "Latin", "Latin"]
+
+
 def test_viterbi_matches_trying_every_path():
     rng = np.random.default_rng(4)
     scores = rng.normal(0, 5, (6, 3)).astype(np.float32)
