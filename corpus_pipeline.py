@@ -29,8 +29,14 @@ def with_row_numbers(docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a recognisable language; texts without a letter, and null ones, go."""
-    labelled = language.label_languages(as_key(docs), language.fit_languages(docs), spans=False)
+    """Keep documents in a recognisable language; texts without a letter, and null ones, go.
+
+    If no document names its language, there is nothing to learn from, and every text with a letter stays.
+    """
+    model = language.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    labelled = language.label_languages(as_key(docs), model, spans=False)
     return labelled.where(F.col("lang_pred") != language.UNKNOWN).select("doc_id.*")
 
 

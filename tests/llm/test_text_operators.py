@@ -297,7 +297,8 @@ def test_odd_and_missing_rows(spark):
     assert neighbours.nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
-def test_pipeline_keeps_clean_documents(spark, tmp_path):
+@pytest.mark.parametrize("lang", ["aa", None])
+def test_pipeline_keeps_clean_documents(spark, tmp_path, lang):
     import corpus_pipeline
 
     # "grobnik" is an invented insult.
@@ -307,7 +308,7 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     texts = [t + " grobnik" * bad for t, bad in zip(texts, toxic)]
     item = prose(rng, 30)
     texts += [texts[1], texts[1] + " ba", texts[2] + " " + item, None, "123"]
-    documents(spark, texts, lang=["aa"] * len(texts)).drop("score", "n_tokens", "label").write.parquet(
+    documents(spark, texts, lang=[lang] * len(texts)).drop("score", "n_tokens", "label").write.parquet(
         str(tmp_path / "documents.parquet"))
     labels(spark, [(i, 1, t) for i, t in enumerate(toxic)]).write.parquet(str(tmp_path / "labels.parquet"))
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
