@@ -3,9 +3,9 @@
 Vectors are projected onto the directions in which they vary most, and turned
 and shifted differently for each curve. Vectors near each other in space mostly
 lie near each other on some of the curves. Every curve is cut into ranges of
-equal size; a query opens its own range and those next to it, compares itself
-with every vector in them by exact distance, and the best of all curves are
-merged.
+equal size, or larger where many vectors share one place; a query opens its own
+range and those next to it, compares itself with every vector in them by exact
+distance, and the best of all curves are merged.
 
 How many ranges a query opens is a share of the curve, not a number of rows, so
 recall does not change with the size of the table.
@@ -128,24 +128,38 @@ def nearest_neighbours(embeddings: DataFrame, every: int = 100, k: int = 10, cur
 
     shape = "vec_id long, vector array<double>, keys array<long>"
     rows = cut_lineage(smallest.select("vec_id", "vector").mapInArrow(place, shape), "curve-rows")
-    queries = (usable.where(F.col("vec_id") % every == 0).select("vec_id", "vector").dropDuplicates(["vec_id"])
-               .mapInArrow(place, shape))
+    queries = cut_lineage(usable.where(F.col("vec_id") % every == 0).select("vec_id", "vector")
+                          .dropDuplicates(["vec_id"]).mapInArrow(place, shape), "curve-queries")
     shares = [i / ranges for i in range(1, ranges)]
-    cuts = rows.agg(*[F.percentile_approx(F.col("keys")[c], shares, 10_000).alias(str(c)) for c in range(curves)]).first()
-    pieces = max(1, round(rows.count() / ranges / TASK_ROWS))
+    quantiles = rows.agg(*[F.percentile_approx(F.col("keys")[c], shares, 10_000).alias(str(c)) for c in range(curves)]).first()
+    cuts = [sorted(set(own)) for own in quantiles]  # a place that many vectors share is cut once, so no range is empty
 
-    def on_curves(df: DataFrame) -> DataFrame:
+    def on_curves(df: DataFrame, *columns: str) -> DataFrame:
         """One row per vector and curve with the range it falls into."""
         keys = [F.col("keys")[c] for c in range(curves)]
         found = F.array(*[F.struct(F.lit(c).alias("curve"), _ranges_below(cuts[c], key).alias("range"))
                           for c, key in enumerate(keys)])
-        return df.select("vec_id", "vector", F.inline(found))
-
-    stored = on_curves(rows).withColumn("piece", F.pmod(F.xxhash64("vec_id"), F.lit(pieces)).cast("int"))
-    opened = (on_curves(queries).withColumn("range", F.explode(F.sequence(F.col("range") - reach, F.col("range") + reach)))
-              .where(F.col("range").between(0, ranges - 1))
-              .withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1)))))
-    group = ["curve", "range", "piece"]
+        return df.select(*columns, F.inline(found))
+
+    def tasks(df: DataFrame, reach: int) -> Column:
+        """Into how many pieces of about ``TASK_ROWS`` the vectors within ``reach`` of a row's range are split."""
+        sizes = np.zeros((curves, ranges + 2 * reach), np.int64)
+        for row in on_curves(df).groupBy("curve", "range").count().collect():
+            sizes[row["curve"], row["range"]:row["range"] + 2 * reach + 1] += row["count"]
+        pieces = np.maximum(-(-sizes[:, reach:reach + ranges] // TASK_ROWS), 1)
+        return F.get(F.lit(pieces.ravel().tolist()), F.col("curve") * ranges + F.col("range"))
+
+    def split(df: DataFrame, own: str, pieces: Column, other: str, copies: Column) -> DataFrame:
+        """Deal the rows into pieces, and copy each to every piece of the other side."""
+        return (df.withColumn(own, F.pmod(F.xxhash64("vec_id"), pieces).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), (copies - 1).cast("int")))))
+
+    row_pieces, query_pieces = tasks(rows, 0), tasks(queries, reach)
+    stored = split(on_curves(rows, "vec_id", "vector"), "piece", row_pieces, "query_piece", query_pieces)
+    near = F.explode(F.sequence(F.col("range") - reach, F.col("range") + reach))
+    opened = on_curves(queries, "vec_id", "vector").withColumn("range", near).where(F.col("range").between(0, ranges - 1))
+    opened = split(opened, "query_piece", query_pieces, "piece", row_pieces)
+    group = ["curve", "range", "piece", "query_piece"]
 
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:

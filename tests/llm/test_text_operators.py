@@ -232,6 +232,22 @@ def test_nearest_neighbours_against_all_distances(spark):
     assert {r["query_id"] for r in found.collect()} == set(range(0, 600, 50))
 
 
+def test_nearest_neighbours_in_one_tight_cluster(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "TASK_ROWS", 50)
+    rng = np.random.default_rng(15)
+    x = rng.normal(size=(900, 12))
+    x[rng.permutation(900)[:300]] *= 1e-6  # a third of the vectors, none equal to another
+    x[::30] = 0.3 * rng.normal(size=(30, 12))  # queries beside the cluster, which holds their nearest vectors
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(rows, every=30, curves=4).toPandas()
+    hits = 0
+    for query, own in found.groupby("query_id"):
+        distance = np.sqrt(((x - x[query]) ** 2).sum(1))
+        distance[query] = np.inf
+        hits += len(set(own["vec_id"]) & set(np.argsort(distance)[:10].tolist()))
+    assert hits >= 0.9 * 300
+
+
 def test_leaks_whole_and_reworded(spark):
     rng = random.Random(9)
     items = [prose(rng, 25) for _ in range(30)]
