@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.llm import bpe, decontamination, language, neighbours, perplexity, quality, sharding, similarity, token_counts, toxicity
+from gavel.llm import (bpe, decontamination, language, lexical, neighbours, perplexity, quality, sharding, similarity,
+                       token_counts, toxicity, warc)
 from gavel.llm.texts import fold
 from gavel.llm.vocabulary import read_tokenizer
+from gavel.session import new_work_folder
 from gavel.sources.tables import read_table
 
 
@@ -81,3 +83,16 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that appear in documents, whole or reworded."""
     return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to web archives and read back; pages with equal html are stored once."""
+    archives = warc.write_archives(read_table(spark, folder, "pages"), new_work_folder(spark, "warc"))
+    pages = warc.read_archives(archives, payloads=False)
+    return pages.select(F.col("page_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                        F.col("refers_to").cast("long").alias("refers_to"), "intact")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return lexical.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=10)
