@@ -51,3 +51,9 @@ def as_label(c: str | Column) -> Column:
     """A 0/1 label column read as an integer (1.0 gives 1, 0.0 gives 0, anything else null)."""
     d = col_or(c).cast("double")
     return F.when(d == 1.0, F.lit(1)).when(d == 0.0, F.lit(0)).cast("int")
+
+
+def label_text(c: str | Column) -> Column:
+    """A label written as ``1``, ``0``, ``1.0`` or ``0.0`` as a double; anything else is null, never rounded."""
+    text = col_or(c)
+    return F.when(text.rlike(r"\A0*1(\.0*)?\z"), F.lit(1.0)).when(text.rlike(r"\A0+(\.0*)?\z"), F.lit(0.0))

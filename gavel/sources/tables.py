@@ -1,8 +1,8 @@
 """Reading the auction tables from a folder of Parquet or headed CSV files.
 
 Each table lives at ``<folder>/<name>.parquet`` or, where there is none, at
-``<folder>/<name>.csv``. Columns are selected and cast by
-name, so extra columns or a different column order in the files do not matter.
+``<folder>/<name>.csv``. Columns are selected and cast by name, in CSV files by each
+file's own header, so extra columns or another column order do not matter.
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gavel.functions.expressions import as_label, label_text
 from gavel.schema import BID_COLUMNS, BID_TYPES
+from gavel.sources.headed_csv import read_headed_csv
 
 
 def table_path(folder: str, name: str) -> str:
@@ -28,14 +30,13 @@ def stream_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The stored table; a CSV table has text columns named by its header, and empty fields are null."""
+    """The stored table; a CSV table has text columns named by its headers, and empty fields are null."""
     try:
         return spark.read.parquet(table_path(folder, name))
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-    return (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-            .csv(f"{folder.rstrip('/')}/{name}.csv"))
+    return read_headed_csv(spark, f"{folder.rstrip('/')}/{name}.csv")
 
 
 def read_bids(spark: SparkSession, folder: str, columns=BID_COLUMNS) -> DataFrame:
@@ -50,8 +51,13 @@ def read_bids(spark: SparkSession, folder: str, columns=BID_COLUMNS) -> DataFram
 
 
 def read_bidders(spark: SparkSession, folder: str) -> DataFrame:
-    """The labelled roster: bidder_id, payment_account, address, outcome (double)."""
+    """The labelled roster: bidder_id, payment_account, address, outcome (double).
+
+    Labels written as text are 1 or 0 in whole or decimal notation; other text is null.
+    """
     df = read_table(spark, folder, "bidders")
+    if dict(df.dtypes)["outcome"] == "string":
+        df = df.withColumn("outcome", label_text("outcome"))
     return df.select(
         F.col("bidder_id").cast("string"), F.col("payment_account").cast("string"),
         F.col("address").cast("string"), F.col("outcome").cast("double"))
@@ -74,3 +80,12 @@ def read_bid_uploads(spark: SparkSession, folder: str) -> DataFrame:
     df = read_table(spark, folder, "bid_uploads")
     return df.select(F.col("file_name").cast("string"), F.col("line_no").cast("int"),
                      F.col("line").cast("string"))
+
+
+def read_rosters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of both rosters as it is stored: roster ('labelled' or 'candidates'), bidder_id, payment_account,
+    address and outcome (1, 0 or null)."""
+    labelled = read_bidders(spark, folder).withColumn("outcome", as_label("outcome"))
+    candidates = read_candidates(spark, folder).withColumn("outcome", F.lit(None).cast("int"))
+    rows = labelled.withColumn("roster", F.lit("labelled")).unionByName(candidates.withColumn("roster", F.lit("candidates")))
+    return rows.select("roster", "bidder_id", "payment_account", "address", "outcome")
