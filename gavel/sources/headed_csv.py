@@ -26,7 +26,7 @@ def literal_path(uri: str) -> str:
 
 
 def header_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The first line of every file at ``path``: ``file`` and ``header``.
+    """The first line of every file at ``path``: ``file``, its encoded URI, and ``header``.
 
     Each file is a task of its own that stops after one row, so the files are not read through.
     """
@@ -37,7 +37,7 @@ def header_lines(spark: SparkSession, path: str) -> DataFrame:
 
     def first(rows):
         for row in rows:
-            yield literal_path(row["file_path"]), row["value"]
+            yield row["file_path"], row["value"]
             return
 
     return spark.createDataFrame(lines.rdd.mapPartitions(first), "file string, header string")
@@ -67,7 +67,7 @@ def read_headed_csv(spark: SparkSession, path: str) -> DataFrame:
     parts = []
     for group in groups.orderBy("header").collect():
         schema = T.StructType([T.StructField(name, T.StringType()) for name in column_names(group["header"])])
-        parts.append(reader.schema(schema).csv(group["files"]))
+        parts.append(reader.schema(schema).csv([literal_path(file) for file in group["files"]]))
     if not parts:
         raise ValueError(f"no CSV file with a header at {path}")
     table = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
