@@ -280,8 +280,12 @@ def build_profiles(bids: DataFrame, roster_ids: DataFrame,
     parts = profile_parts(bids, roster_ids, max_group_rows, skew)
     # One row per active member: stored once, then read by the median fill and
     # the no-bid check instead of rebuilding the features for each.
-    unfilled = cut_lineage(parts.unfilled, "active-profiles")
-    active = typed_profile(median_fill(unfilled, MEDIAN_FILLED, parts.skew))
+    return complete_profiles(cut_lineage(parts.unfilled, "active-profiles"), roster_ids, parts.skew)
+
+
+def complete_profiles(unfilled: DataFrame, roster_ids: DataFrame, skew: Skew = Skew()) -> DataFrame:
+    """Fill undefined features of active bidders with medians and add zero rows for members without bids."""
+    active = typed_profile(median_fill(unfilled, MEDIAN_FILLED, skew))
     inactive = zero_profiles(roster_ids.join(unfilled.select("bidder_id"), "bidder_id", "left_anti"))
     return active.unionByName(inactive)
 

@@ -12,6 +12,7 @@ from gavel.plans import profile_sql as PS
 from gavel.plans import profiles as P
 from gavel.plans import streams as St
 from gavel.plans import streams_sql as S
+from gavel.sources.batches import recorded
 from gavel.sources.tables import read_bids
 from gavel.streaming import jobs
 from tests.conftest import sf_dir
@@ -73,7 +74,7 @@ def test_profile_refresh_over_batches(spark, split_bids, tmp_path_factory):
     path = jobs.profile_refresh(spark, split_bids, state, roster, max_files_per_trigger=3)
     again = jobs.profile_refresh(spark, split_bids, state, roster, max_files_per_trigger=3)
     assert path == again
-    assert jobs.applied(spark, state).count() == 2
+    assert recorded(spark, state).count() == 2
     assert_same(jobs.merged_profiles(spark, path), sql_frame(sf_dir("sf0.001"), PS.BIDDER_PROFILES_SQL),
                 ["bidder_id"])
 
@@ -85,10 +86,10 @@ def test_upload_ingest_applies_each_file_once(spark, tmp_path_factory):
     lines.repartition("file_name").write.parquet(drop)
     state = _state(tmp_path_factory, "ingest")
     log = jobs.upload_ingest(spark, drop, state, read_bids(spark, folder), max_files_per_trigger=1)
-    n = spark.read.parquet(log).count()
-    jobs.upload_ingest(spark, drop, state, read_bids(spark, folder), max_files_per_trigger=1)
-    assert spark.read.parquet(log).count() == n
-    assert_same(spark.read.parquet(log), sql_frame(folder, IS.BID_LOG_MERGE_SQL), ["bid_id"])
+    n = log.count()
+    log = jobs.upload_ingest(spark, drop, state, read_bids(spark, folder), max_files_per_trigger=1)
+    assert log.count() == n
+    assert_same(log, sql_frame(folder, IS.BID_LOG_MERGE_SQL), ["bid_id"])
     assert_same(jobs.ingested_lines(spark, state), sql_frame(folder, IS.BID_FILE_INGEST_SQL),
                 ["file_name", "line_no"])
 
