@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gavel.operators import clusters
 from gavel.operators import features as feat
 from gavel.operators import sketches, summaries
 from gavel.plans import profiles as prof
 from gavel.session import configure, cut_lineage
+from gavel.sources import rosters
 from gavel.sources.tables import read_bidders, read_bids, read_candidates
 
 
@@ -93,3 +95,11 @@ def bot_bid_share_by_merchandise(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     return summaries.bot_bid_share(read_bids(spark, folder, ["bid_id", "bidder_id", "merchandise"]),
                                    read_bidders(spark, folder), key="merchandise")
+
+
+def linked_bidder_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bidder of both rosters with the cluster it belongs to through shared accounts and addresses."""
+    configure(spark)
+    entries = rosters.roster_entries(read_bidders(spark, folder), read_candidates(spark, folder))
+    names = clusters.connected_members(rosters.identity_holders(entries))
+    return clusters.cluster_summary(rosters.roster_table(entries), names)

@@ -126,3 +126,25 @@ SELECT merchandise, COUNT(*) AS bids, COUNT(DISTINCT bidder_id) AS bidders,
        COUNT(CASE WHEN outcome = 1.0 THEN 1 END)::DOUBLE / NULLIF(COUNT(CASE WHEN lab THEN 1 END), 0) AS bot_share
 FROM t GROUP BY merchandise
 """
+
+_TRIMMED = r"translate(regexp_replace(bidder_id, '^\s+|\s+$', '', 'g'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+LINKED_BIDDER_CLUSTERS_SQL = f"""
+WITH RECURSIVE entries AS (
+  SELECT {_TRIMMED} AS bidder_id, CAST(outcome AS INTEGER) AS outcome, 1 AS labelled, payment_account, address
+  FROM bidders WHERE outcome IN (0, 1)
+  UNION ALL SELECT {_TRIMMED}, NULL, 0, payment_account, address FROM candidates),
+valid AS (SELECT * FROM entries WHERE bidder_id <> ''),
+roster AS (SELECT bidder_id, MAX(labelled) AS labelled, MAX(outcome) AS outcome FROM valid GROUP BY bidder_id),
+held AS (
+  SELECT bidder_id, 'p' || payment_account AS identity FROM valid WHERE payment_account <> ''
+  UNION SELECT bidder_id, 'a' || address FROM valid WHERE address <> ''),
+reached AS (
+  SELECT bidder_id AS a, bidder_id AS b FROM roster
+  UNION SELECT r.a, h2.bidder_id FROM reached r JOIN held h1 ON h1.bidder_id = r.b JOIN held h2 USING (identity)),
+named AS (SELECT a AS bidder_id, MIN(b) AS cluster_id FROM reached GROUP BY a)
+SELECT bidder_id, CASE labelled WHEN 1 THEN 'labelled' ELSE 'candidate' END AS role, outcome, cluster_id,
+       COUNT(*) OVER c AS cluster_size, COUNT(CASE WHEN outcome = 1 THEN 1 END) OVER c AS cluster_bots,
+       COUNT(CASE WHEN labelled = 0 THEN 1 END) OVER c AS cluster_candidates
+FROM roster JOIN named USING (bidder_id) WINDOW c AS (PARTITION BY cluster_id)
+"""

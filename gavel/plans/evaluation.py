@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gavel.operators import calibration
 from gavel.operators import evaluation as ev
 from gavel.session import configure
 from gavel.sources.tables import read_bidders, read_bot_scores
@@ -88,3 +89,13 @@ def approx_auc_binned(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return ev.approx_score_quantiles(_rows(spark, folder))
+
+
+def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and score: bidders, bots and the bot probability that the score stands for."""
+    return calibration.calibrated_scores(_rows(spark, folder))
+
+
+def run_auc_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run against the next: whether it ranks bots better by more than chance explains."""
+    return calibration.compare_auc(_rows(spark, folder))

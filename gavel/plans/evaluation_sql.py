@@ -154,3 +154,40 @@ LEFT JOIN pred b ON b.run_id = p.next_run_id AND b.bidder_id = a.bidder_id
 WHERE p.next_run_id IS NOT NULL
 GROUP BY p.run_id, p.next_run_id
 """)
+
+# The probability at a score is the largest, over ranges that start at or below it, of the smallest bot share
+# over ranges that end at or above it.
+SCORE_CALIBRATION_SQL = f"""
+WITH {EVALUATION_CTES.strip()},
+shares AS (
+  SELECT a.run_id, a.score AS low, b.score AS high,
+         SUM(b.pos) OVER w * 1.0 / SUM(b.pos + b.neg) OVER w AS share
+  FROM per a JOIN per b ON a.run_id = b.run_id AND b.score >= a.score
+  WINDOW w AS (PARTITION BY a.run_id, a.score ORDER BY b.score)),
+least AS (
+  SELECT run_id, low, high AS score, MIN(share) OVER (PARTITION BY run_id, low ORDER BY high DESC) AS share FROM shares)
+SELECT run_id, score, pos + neg AS n, pos AS bots, MAX(share) AS calibrated
+FROM least JOIN per USING (run_id, score) GROUP BY run_id, score, pos, neg
+"""
+
+RUN_AUC_COMPARISON_SQL = f"""
+WITH {EVALUATION_CTES.strip()},
+runs AS (SELECT run_id, LEAD(run_id) OVER (ORDER BY run_id) AS next_run_id FROM (SELECT DISTINCT run_id FROM ev) x),
+shared AS (
+  SELECT a.run_id, a.bidder_id, a.outcome, a.score AS s0, b.score AS s1
+  FROM ev a JOIN runs USING (run_id) JOIN ev b ON b.run_id = next_run_id AND b.bidder_id = a.bidder_id),
+pairs AS (
+  SELECT p.run_id, p.bidder_id AS bot, n.bidder_id AS human,
+         (p.s0 > n.s0)::INT + (p.s0 = n.s0)::INT / 2.0 AS w0, (p.s1 > n.s1)::INT + (p.s1 = n.s1)::INT / 2.0 AS w1
+  FROM shared p JOIN shared n ON p.run_id = n.run_id AND p.outcome = 1 AND n.outcome = 0),
+spread1 AS (SELECT run_id, VAR_SAMP(d) AS v1 FROM (SELECT run_id, AVG(w1) - AVG(w0) AS d FROM pairs GROUP BY run_id, bot) x GROUP BY run_id),
+spread0 AS (SELECT run_id, VAR_SAMP(d) AS v0 FROM (SELECT run_id, AVG(w1) - AVG(w0) AS d FROM pairs GROUP BY run_id, human) x GROUP BY run_id),
+size AS (SELECT run_id, SUM(outcome) AS p, SUM(1 - outcome) AS n FROM shared GROUP BY run_id),
+auc AS (SELECT run_id, AVG(w0) AS auc, AVG(w1) AS next_auc FROM pairs GROUP BY run_id),
+joined AS (
+  SELECT run_id, next_run_id, CAST(COALESCE(p, 0) AS BIGINT) AS n_pos, CAST(COALESCE(n, 0) AS BIGINT) AS n_neg, auc, next_auc,
+         next_auc - auc AS difference, SQRT(v1 / p + v0 / n) AS std_error
+  FROM runs LEFT JOIN size USING (run_id) LEFT JOIN auc USING (run_id)
+  LEFT JOIN spread1 USING (run_id) LEFT JOIN spread0 USING (run_id) WHERE next_run_id IS NOT NULL)
+SELECT *, CASE WHEN std_error > 0 THEN difference / std_error END AS z FROM joined
+"""

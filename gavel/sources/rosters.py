@@ -16,15 +16,17 @@ from gavel.functions.expressions import as_label, normalise_id
 
 
 def roster_entries(bidders: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Every roster row: source table, raw id, normalised id, role, label and reason (null when valid)."""
+    """Every roster row: source table, raw id, normalised id, role, label, account, address, reason (null when valid)."""
     lab = bidders.select(
         F.lit("bidders").alias("source"), F.col("bidder_id").alias("raw_id"),
         normalise_id("bidder_id").alias("bidder_id"), F.lit("labelled").alias("role"),
-        as_label("outcome").alias("outcome"), F.col("outcome").cast("string").alias("raw_outcome"))
+        as_label("outcome").alias("outcome"), F.col("outcome").cast("string").alias("raw_outcome"),
+        "payment_account", "address")
     cand = candidates.select(
         F.lit("candidates").alias("source"), F.col("bidder_id").alias("raw_id"),
         normalise_id("bidder_id").alias("bidder_id"), F.lit("candidate").alias("role"),
-        F.lit(None).cast("int").alias("outcome"), F.lit(None).cast("string").alias("raw_outcome"))
+        F.lit(None).cast("int").alias("outcome"), F.lit(None).cast("string").alias("raw_outcome"),
+        "payment_account", "address")
     rows = lab.unionByName(cand)
     bad_id = F.col("bidder_id").isNull() | (F.col("bidder_id") == "")
     bad_label = (F.col("role") == "labelled") & F.col("outcome").isNull()
@@ -49,3 +51,10 @@ def roster_table(entries: DataFrame) -> DataFrame:
 
 def roster_quarantine(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("reason").isNotNull()).select("source", "raw_id", "raw_outcome", "reason")
+
+
+def identity_holders(entries: DataFrame) -> DataFrame:
+    """Which valid bidder (``member``) holds which payment account or address (``identity``); empty text is none."""
+    kinds = F.explode(F.array(*[F.struct(F.lit(c).alias("kind"), F.col(c).alias("value")) for c in ("payment_account", "address")]))
+    rows = entries.where(F.col("reason").isNull()).select(F.col("bidder_id").alias("member"), kinds.alias("identity"))
+    return rows.where("identity.value <> ''")

@@ -20,6 +20,7 @@ CASES = [
     ("bot_bid_share_by_auction", S.BOT_BID_SHARE_BY_AUCTION_SQL, ["auction"], ["sf0.01", "odd"]),
     ("auction_summary", S.AUCTION_SUMMARY_SQL, ["auction"], ["sf0.01", "odd"]),
     ("shared_account_rings", S.SHARED_ACCOUNT_RINGS_SQL, ["kind", "value"], ["sf0.01", "odd"]),
+    ("linked_bidder_clusters", S.LINKED_BIDDER_CLUSTERS_SQL, ["bidder_id"], ["sf0.1", "odd"]),
     ("candidate_account_links", S.CANDIDATE_ACCOUNT_LINKS_SQL, ["bidder_id", "kind", "value"], ["sf0.1", "odd"]),
     ("bidder_hourly_rhythm", S.BIDDER_HOURLY_RHYTHM_SQL, ["bidder_id"], ["sf0.01", "odd"]),
     ("shared_ip_bidders", S.SHARED_IP_BIDDERS_SQL, ["ip"], ["sf0.01", "odd"]),

@@ -23,6 +23,8 @@ CASES = [
     ("classification_report", S.CLASSIFICATION_REPORT_SQL, ["run_id", "label"]),
     ("evaluation_summary", S.EVALUATION_SUMMARY_SQL, ["run_id"]),
     ("review_queue_topk", S.REVIEW_QUEUE_TOPK_SQL, ["run_id", "rank"]),
+    ("score_calibration", S.SCORE_CALIBRATION_SQL, ["run_id", "score"]),
+    ("run_auc_comparison", S.RUN_AUC_COMPARISON_SQL, ["run_id"]),
     ("run_flag_agreement", S.RUN_FLAG_AGREEMENT_SQL, ["run_id"]),
 ]
 
