@@ -14,7 +14,7 @@ from gavel.functions.expressions import as_label, normalise_id, ratio
 from gavel.operators import features as feat
 from gavel.operators.ordered import DEFAULT_MAX_GROUP_ROWS, has_big_groups, sequence
 from gavel.schema import BID_COLUMNS, FEATURE_NAMES, MEDIAN_FILLED
-from gavel.session import configure
+from gavel.session import configure, cut_lineage
 from gavel.sources.tables import read_bidders, read_bids, read_candidates
 
 TIME_FILLED = ("tdiff_max", "tdiff_min", "tdiff_mean", "tdiff_median", "tdiff_ip")
@@ -151,13 +151,13 @@ def profiles_for(spark: SparkSession, folder: str, roster: DataFrame,
 
 
 def bidder_profiles(spark: SparkSession, folder: str, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
-    """The 24-feature profile of every labelled roster member (zeros for members who never bid)."""
-    return profiles_for(spark, folder, labelled_roster(spark, folder), max_group_rows)
+    """The 24-feature profile of every labelled roster member (zeros for members who never bid), as a stored table."""
+    return cut_lineage(profiles_for(spark, folder, labelled_roster(spark, folder), max_group_rows), "bidder-profiles")
 
 
 def candidate_profiles(spark: SparkSession, folder: str, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
-    """The same profile for every distinct normalised candidate id, on the candidates' own cohort."""
-    return profiles_for(spark, folder, candidate_roster(spark, folder), max_group_rows)
+    """The same profile for every distinct normalised candidate id, on the candidates' own cohort, as a stored table."""
+    return cut_lineage(profiles_for(spark, folder, candidate_roster(spark, folder), max_group_rows), "candidate-profiles")
 
 
 def with_labels(profiles: DataFrame, bidders: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,3 +89,19 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     path = new_work_folder(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def swap_in(spark: SparkSession, staged: str, target: str) -> None:
+    """Put a finished folder in the place of ``target``.
+
+    Nothing is deleted: what stood at ``target`` is kept beside it under a name that
+    ends in ``.before-`` and the time. A stop between the two renames leaves both
+    folders whole, and the next call completes the exchange.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    new, place = hadoop.Path(staged), hadoop.Path(target)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(place) and not files.rename(place, hadoop.Path(f"{target}.before-{time.time_ns()}")):
+        raise OSError(f"cannot set aside {target}")
+    if not files.rename(new, place):
+        raise OSError(f"cannot move {staged} to {target}")
