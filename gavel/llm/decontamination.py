@@ -6,7 +6,8 @@ directions that tell the items apart. Every document is cut into overlapping
 windows, and windows whose latent vector points the same way as an item's are
 candidates. A candidate is a leak if the item's words appear around the window in
 the item's order (longest common subsequence), and its rarest words, which carry
-the answer, are among them. As no leak can lack the answer, only windows with
+the answer, are among them. An item much shorter than a window leaves little trace
+in its vector, and is also a leak wherever it stands word for word. As no leak can lack the answer, only windows with
 enough of its words around them get a latent vector.
 """
 
@@ -27,6 +28,7 @@ from gavel.llm.texts import MAX_VOCABULARY, Vocabulary, map_texts, segment_sums,
 BUCKETS = 1 << 16  # hashed words
 DIRECTIONS = 96
 STEP = 12  # words; a window is two steps long
+SHORT = 16  # words; items below this are also searched for word for word
 SIMILAR = 0.5  # latent cosine that makes a window a candidate
 IN_ORDER = 0.6  # share of an item's words that must appear in order
 ANSWER_SHARE = 0.25  # rarest words of an item that count as its answer
@@ -176,8 +178,11 @@ class ItemIndex:
         found = np.stack([np.repeat(text, times), _runs(low, times), np.repeat(item, times)])
         return tuple(np.unique(found, axis=1))
 
-    def candidates(self, found: list[np.ndarray], place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text, first word and item of every window that points the way of an item."""
+    def candidates(self, found: list[np.ndarray], place: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Text, first word and item of every window that points the way of an item, or is near a short one's answer.
+
+        The last array says which of the two it is.
+        """
         flat = np.concatenate([*found, np.empty(0, np.int64)])
         if len(found) > 1 and np.diff(self.answer_ends, prepend=0)[flat].sum() > CELLS:
             half = len(found) // 2
@@ -186,7 +191,7 @@ class ItemIndex:
         ends = np.cumsum([len(f) for f in found])
         text, step, item = self.near_answers(flat, ends)
         if not len(text):
-            return text, step, item
+            return text, step, item, np.empty(0, bool)
         # A window is a step and the one after it, if that belongs to the same text.
         start = (ends - [len(f) for f in found])[text] + step * STEP
         starts, window = np.unique(start, return_inverse=True)
@@ -197,12 +202,18 @@ class ItemIndex:
         cosine = np.concatenate([np.einsum("ij,ij->i", vectors[window[low:low + size]], self.vectors[item[low:low + size]])
                                  for low in range(0, len(window), size)])
         similar = cosine >= SIMILAR
-        return text[similar], step[similar] * STEP, item[similar]
+        some = similar | (self.lengths[item] < SHORT)
+        return text[some], step[some] * STEP, item[some], similar[some]
+
+    def leak(self, text: list[bytes], start: int, item: int, similar: bool) -> float:
+        """Share of the item's words found in order around the window, or 0 if its answer is not there.
 
-    def leak(self, text: list[bytes], start: int, item: int) -> float:
-        """Share of the item's words found in order around the window, or 0 if its answer is not there."""
+        Around a window that is not ``similar`` only the whole item counts, word for word.
+        """
         own = self.words[item]
         near = text[max(0, start - len(own)):start + 2 * STEP + len(own)]
+        if not similar:
+            return float(any(near[i] == own[0] and near[i:i + len(own)] == own for i in range(len(near) - len(own) + 1)))
         if len(self.answers[item].intersection(near)) < ANSWER_FOUND * len(self.answers[item]):
             return 0.0
         share = common_subsequence(own, near) / len(own)
@@ -242,11 +253,11 @@ def _search(documents: DataFrame, index: ItemIndex, schema: str, item_type) -> D
             buckets, _ = reader.read(texts)
             best: Counter = Counter()
             words: dict[int, list[bytes]] = {}
-            for text, start, item in zip(*(x.tolist() for x in index.candidates(buckets, place))):
+            for text, start, item, similar in zip(*(x.tolist() for x in index.candidates(buckets, place))):
                 if text not in words:
                     words = {text: clean_words(texts[text])}
                 if best[text, item] < 1:
-                    best[text, item] = max(best[text, item], index.leak(words[text], start, item))
+                    best[text, item] = max(best[text, item], index.leak(words[text], start, item, similar))
             hits = [(text, item, share) for (text, item), share in sorted(best.items()) if share]
             ids = batch.column(batch.schema.get_field_index("doc_id"))
             yield pa.record_batch({"doc_id": ids.take(pa.array([h[0] for h in hits], pa.int64())),

@@ -168,14 +168,14 @@ def best_paths(scores: np.ndarray, flat: np.ndarray, ends: np.ndarray, penalty:
     return path
 
 
-def label_languages(documents: DataFrame, model: LanguageModel, spans: bool = True) -> DataFrame:
+def label_languages(documents: DataFrame, model: LanguageModel, spans: bool = True, texts_too: bool = False) -> DataFrame:
     """Main language of every row and, with ``spans``, where each language begins.
 
     Returns ``doc_id``, ``lang_pred``, ``score`` (share of the text's letters in
     that language) and ``spans``: first word, last word and language of each
     passage. A word in which the language changes belongs to the passages on both
     sides. A null text or one without letters is ``und`` with score 0 and no
-    spans.
+    spans. With ``texts_too``, column ``text`` is handed back as well.
     """
     languages = np.array([*model.languages, UNKNOWN], object)
 
@@ -212,16 +212,20 @@ def label_languages(documents: DataFrame, model: LanguageModel, spans: bool = Tr
                 word -= np.repeat(np.concatenate([[0], word_ends[:-1]]), np.diff(ends, prepend=0))
                 out["spans"] = pa.array([_spans(part, own, languages) if some else [] for part, own, some in
                                          zip(np.split(path, ends[:-1]), np.split(word, ends[:-1]), total > 0)], SPANS)
+            if texts_too:
+                out["text"] = batch.column(batch.schema.get_field_index("text"))
             yield pa.record_batch(out)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, lang_pred string, score double"
     if spans:
         schema += ", spans array<struct<first_word: int, last_word: int, lang: string>>"
+    if texts_too:
+        schema += ", text string"
     if not model.languages:
         empty = F.lit(None).cast("array<struct<first_word: int, last_word: int, lang: string>>")
         return documents.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
-                                *([empty.alias("spans")] if spans else []))
+                                *([empty.alias("spans")] if spans else []), *(["text"] if texts_too else []))
     return map_texts(documents.select("doc_id", "text"), label, schema)
 
 

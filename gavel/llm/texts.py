@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gavel.session import new_work_folder
 
 BATCH_BYTES = 4 << 20  # text handled at once inside a task; one longer document is handled alone
+ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 MAX_VOCABULARY = 300_000  # distinct words a task remembers before it starts afresh
 
 
@@ -43,7 +44,13 @@ def _slice(batch, column, start: int, end: int):
 
 
 def map_texts(df: DataFrame, work: Callable, schema: str) -> DataFrame:
-    """Run ``work`` (record batches in, record batches out) over ``df`` inside its own partitions."""
+    """Run ``work`` (record batches in, record batches out) over ``df`` inside its own partitions.
+
+    Batches are bounded in bytes as well as rows, unless the session has a bound of its own.
+    """
+    conf = df.sparkSession.conf
+    if conf.get(ARROW_BYTES, None) is None:
+        conf.set(ARROW_BYTES, str(BATCH_BYTES))
     return df.mapInArrow(work, schema)
 
 

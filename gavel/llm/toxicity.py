@@ -252,10 +252,11 @@ def logistic(x: np.ndarray, y: np.ndarray) -> list[float]:
     return theta.tolist()
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(documents: DataFrame, model: ToxicityModel, texts_too: bool = False) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and the ``word`` that decided it, for every row.
 
     A text without words, or a null one, scores by the offset alone and has no deciding word.
+    With ``texts_too``, column ``text`` is handed back as well.
     """
     weights = model.weights.astype(np.float32)
 
@@ -272,10 +273,13 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
                 if len(own) > 1:
                     second[i] = np.partition(margins, -2)[-2]
             chance = model.chance(first, second)
-            yield pa.record_batch({
-                "doc_id": batch.column(batch.schema.get_field_index("doc_id")),
-                "score": pa.array(chance, pa.float64()),
-                "word": pa.array([reader.plain[t] if t >= 0 else None for t in top], pa.string())})
+            out = {"doc_id": batch.column(batch.schema.get_field_index("doc_id")),
+                   "score": pa.array(chance, pa.float64()),
+                   "word": pa.array([reader.plain[t] if t >= 0 else None for t in top], pa.string())}
+            if texts_too:
+                out["text"] = batch.column(batch.schema.get_field_index("text"))
+            yield pa.record_batch(out)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return map_texts(documents.select("doc_id", "text"), score, f"doc_id {kind}, score double, word string")
+    return map_texts(documents.select("doc_id", "text"), score,
+                     f"doc_id {kind}, score double, word string" + (", text string" if texts_too else ""))

@@ -274,6 +274,16 @@ def test_leaks_in_a_third_of_the_documents(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, 0) for i in range(100)} | {(200, 1)}
 
 
+def test_copies_of_any_length_are_found(spark):
+    rng = random.Random(14)
+    lengths = [n for n in (1, 2, 3, 4, 6, 8, 11, 12, 15, 16, 25, 60, 400) for _ in range(25)]
+    items = ["".join(rng.choices("abcdefghijk", k=7)) + " " * (n > 1) + prose(rng, n - 1) for n in lengths]
+    texts = [f"{prose(rng, rng.randint(0, 90))} {item} {prose(rng, rng.randint(0, 90))}" for item in items]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_leaks(documents(spark, texts), bench).where("overlap = 1").collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i in range(len(items))}
+
+
 def test_longest_common_subsequence():
     rng = random.Random(10)
     for _ in range(50):
@@ -324,8 +334,8 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path, lang):
     texts = [t + " grobnik" * bad for t, bad in zip(texts, toxic)]
     item = prose(rng, 30)
     texts += [texts[1], texts[1] + " ba", texts[2] + " " + item, None, "123"]
-    documents(spark, texts, lang=[lang] * len(texts)).drop("score", "n_tokens", "label").write.parquet(
-        str(tmp_path / "documents.parquet"))
+    docs = documents(spark, texts, lang=[lang] * len(texts))  # with columns named like those of results
+    docs.selectExpr("*", "1 AS others", "2 AS _row", "3 AS spans").write.parquet(str(tmp_path / "documents.parquet"))
     labels(spark, [(i, 1, t) for i, t in enumerate(toxic)]).write.parquet(str(tmp_path / "labels.parquet"))
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     kept = by_id(corpus_pipeline.run(spark, str(tmp_path)))
@@ -334,6 +344,15 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path, lang):
     assert clean - set(kept) <= {1} and len(set(kept) & {1, 200, 201}) == 1
 
 
+def test_pipeline_without_documents(spark, tmp_path):
+    import corpus_pipeline
+
+    documents(spark, [], lang=[]).write.parquet(str(tmp_path / "documents.parquet"))
+    labels(spark, []).write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
 @pytest.mark.parametrize("name", ["quality_scores", "document_languages", "toxicity_scores", "encoded_documents"])
 def test_queries_on_stored_tables(spark, name):
     from gavel.llm import queries
