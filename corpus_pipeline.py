@@ -7,7 +7,9 @@ never repeats the work of earlier ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.llm import bpe, decontamination, language, similarity, toxicity
@@ -18,14 +20,27 @@ from gavel.sources.tables import read_table
 TOXIC = 0.7
 
 
-def as_key(docs: DataFrame) -> DataFrame:
-    """The documents with their whole row as key: scoring hands a key back as it came, so nothing is joined."""
-    return docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
+def packed(docs: DataFrame) -> DataFrame:
+    """The documents as ``text`` and a struct ``others`` of their other columns, whose names then clash with nothing."""
+    return docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("others"))
+
+
+def unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select(*[F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in columns])
+
+
+def judged(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], keep: Column) -> DataFrame:
+    """The documents for which ``keep`` holds on what ``judge`` returns.
+
+    A judge hands key and text back as they came, so nothing is joined and each text travels once.
+    """
+    kept = judge(packed(docs).withColumnRenamed("others", "doc_id")).where(keep)
+    return unpacked(kept.withColumnRenamed("doc_id", "others"), docs.columns)
 
 
-def with_row_numbers(docs: DataFrame) -> DataFrame:
-    """A stored copy with a number per row (``_row``), as document ids may repeat or be missing."""
-    return cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+def numbered(docs: DataFrame) -> DataFrame:
+    """A stored, packed copy with a number per row as ``doc_id``, as the documents' own ids may repeat or be missing."""
+    return cut_lineage(packed(docs).withColumn("doc_id", F.monotonically_increasing_id()), "numbered-documents")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,30 +51,28 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     model = language.fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    labelled = language.label_languages(as_key(docs), model, spans=False)
-    return labelled.where(F.col("lang_pred") != language.UNKNOWN).select("doc_id.*")
+    return judged(docs, lambda rows: language.label_languages(rows, model, spans=False, texts_too=True),
+                  F.col("lang_pred") != language.UNKNOWN)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose toxicity score stays below the threshold."""
     model = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score_toxicity(as_key(docs), model).where(F.col("score") < TOXIC).select("doc_id.*")
+    return judged(docs, lambda rows: toxicity.score_toxicity(rows, model, texts_too=True), F.col("score") < TOXIC)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    rows = with_row_numbers(docs)
-    groups = similarity.jaccard_components(rows.select(F.col("_row").alias("doc_id"), "text"))
-    others = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_row"))
-    return rows.join(others, "_row", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    copies = similarity.jaccard_components(rows.select("doc_id", "text")).where(F.col("doc_id") != F.col("component_id"))
+    return unpacked(rows.join(copies.select("doc_id"), "doc_id", "left_anti"), docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that contain no benchmark item."""
-    rows = with_row_numbers(docs)
-    leaks = decontamination.find_leaks(rows.select(F.col("_row").alias("doc_id"), "text"),
-                                       read_table(spark, sf_dir, "benchmark"))
-    return rows.join(leaks.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    leaks = decontamination.find_leaks(rows.select("doc_id", "text"), read_table(spark, sf_dir, "benchmark"))
+    return unpacked(rows.join(leaks.select("doc_id"), "doc_id", "left_anti"), docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
