@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavel.llm.texts import MAX_VOCABULARY, Vocabulary, fold, hash_sample, map_texts, text_slices
+from gavel.llm.texts import MAX_VOCABULARY, Vocabulary, fold, hash_sample, map_texts, text_slices, word_blocks
 
 UNKNOWN = "und"
 BUCKETS = 1 << 15
@@ -186,12 +186,12 @@ def label_languages(documents: DataFrame, model: LanguageModel, spans: bool = Tr
             if len(scores) > MAX_VOCABULARY:
                 words, scores, letters, stops = Vocabulary(), scores[:0], letters[:0], stops[:1]
             numbers = [words.numbers(text.split()) for text in texts]
-            if words.fresh:
-                pieces, scripts, counts = cut_words(letters_of(words.fresh))
+            for fresh in word_blocks(words.fresh) if words.fresh else ():
+                pieces, scripts, counts = cut_words(letters_of(fresh))
                 scores = np.concatenate([scores, word_scores(model, pieces, scripts)])
                 letters = np.concatenate([letters, [len(p) for p in pieces]])
                 stops = np.concatenate([stops, stops[-1] + np.cumsum(counts)])
-                words.fresh.clear()
+            words.fresh.clear()
             flat = np.concatenate([*numbers, np.empty(0, np.int64)])
             counts = stops[flat + 1] - stops[flat]
             last = np.cumsum(counts)

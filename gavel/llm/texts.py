@@ -15,6 +15,7 @@ from gavel.session import new_work_folder
 
 BATCH_BYTES = 4 << 20  # text handled at once inside a task; one longer document is handled alone
 ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+WORD_BLOCK = 1 << 13  # new words described at a time
 MAX_VOCABULARY = 300_000  # distinct words a task remembers before it starts afresh
 
 
@@ -54,6 +55,12 @@ def map_texts(df: DataFrame, work: Callable, schema: str) -> DataFrame:
     return df.mapInArrow(work, schema)
 
 
+def word_blocks(words: list) -> Iterator[list]:
+    """The words in blocks, so that what is worked out per letter stays small; one empty block if there are none."""
+    for start in range(0, max(len(words), 1), WORD_BLOCK):
+        yield words[start:start + WORD_BLOCK]
+
+
 class Vocabulary(dict):
     """Numbers words in the order they are first looked up; ``fresh`` holds those not yet described."""
 

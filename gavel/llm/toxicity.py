@@ -25,7 +25,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gavel.llm.texts import MAX_VOCABULARY, Vocabulary, labelled_texts, map_texts, summed, text_slices
+from gavel.llm.texts import MAX_VOCABULARY, Vocabulary, labelled_texts, map_texts, summed, text_slices, word_blocks
 from gavel.session import cut_lineage
 
 FEATURES = 1 << 18
@@ -82,8 +82,11 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def word_margins(words: list[str], weights: np.ndarray) -> np.ndarray:
-    where, feature, worth = subsequences(words)
-    return np.bincount(where, worth * weights[feature], len(words))
+    parts = []
+    for block in word_blocks(words):
+        where, feature, worth = subsequences(block)
+        parts.append(np.bincount(where, worth * weights[feature], len(block)))
+    return np.concatenate(parts)
 
 
 class WordReader:
