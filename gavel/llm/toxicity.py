@@ -193,20 +193,21 @@ def train_machine(words: np.ndarray, labels: np.ndarray, seed: int = 3) -> tuple
     place = np.full(FEATURES, -1)
     place[used] = np.arange(len(used))
     distinct, number = np.unique(words, return_inverse=True)
-    project, z = basis.T @ root, np.empty((len(distinct), root.shape[1]))
-    for at in range(0, len(distinct), 512):
-        where, feature, worth = subsequences(list(distinct[at:at + 512]))
-        dense, inside = np.zeros((min(512, len(distinct) - at), len(used))), place[feature] >= 0
+    # The coordinates are the largest table that the driver holds, so they have single precision.
+    project, z = basis.T @ root, np.empty((len(distinct), root.shape[1]), np.float32)
+    for at in range(0, len(distinct), 128):
+        where, feature, worth = subsequences(list(distinct[at:at + 128]))
+        dense, inside = np.zeros((min(128, len(distinct) - at), len(used))), place[feature] >= 0
         np.add.at(dense, (where[inside], place[feature[inside]]), worth[inside])
-        z[at:at + 512] = dense @ project
+        z[at:at + 128] = dense @ project
     weight = np.zeros((2, len(distinct)))
     np.add.at(weight, (labels, number), 1)
     weight /= np.maximum(weight.sum(1, keepdims=True), 1)
     u, bias, pace = np.zeros(z.shape[1]), 0.0, 0.5
     for _ in range(600):
-        margin = z @ u + bias
+        margin = z @ u.astype(np.float32) + bias
         pull = weight[1] * np.maximum(0, 1 - margin) - weight[0] * np.maximum(0, 1 + margin)
-        u += pace * (z.T @ pull - 1e-4 * u)
+        u += pace * (z.T @ pull.astype(np.float32) - 1e-4 * u)
         bias += pace * pull.sum()
     weights = np.zeros(FEATURES)
     weights[used] = project @ u
