@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gavel.operators import clusters
+from gavel.operators import evaluation as ev
 from gavel.operators import features as feat
 from gavel.operators import sketches, summaries
+from gavel.operators.evidence import case_evidence
 from gavel.plans import profiles as prof
 from gavel.session import configure, cut_lineage
 from gavel.sources import rosters
-from gavel.sources.tables import read_bidders, read_bids, read_candidates
+from gavel.sources.tables import read_bidders, read_bids, read_bot_scores, read_candidates
 
 
 def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,3 +106,13 @@ def linked_bidder_clusters(spark: SparkSession, folder: str) -> DataFrame:
     entries = rosters.roster_entries(read_bidders(spark, folder), read_candidates(spark, folder))
     names = clusters.connected_members(rosters.identity_holders(entries))
     return clusters.cluster_summary(rosters.roster_table(entries), names)
+
+
+def review_case_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """For the latest run's review list, how each profile feature compares with those of labelled humans."""
+    configure(spark)
+    rows = ev.evaluation_rows(read_bot_scores(spark, folder), read_bidders(spark, folder))
+    latest = rows.agg(F.max("run_id").alias("run_id"))
+    rows = cut_lineage(rows.join(F.broadcast(latest), "run_id"), "latest-run")
+    flagged = ev.flagged(rows, ev.best_threshold(ev.threshold_sweep(rows)))
+    return case_evidence(flagged.select("run_id", "bidder_id", "score"), prof.labelled_profiles(spark, folder))

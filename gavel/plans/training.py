@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from gavel.operators import evaluation as ev
 from gavel.operators import model as mdl
 from gavel.operators import prepare as prep
+from gavel.operators.importance import ROUNDS, importance
 from gavel.plans import profiles as prof
 from gavel.schema import FEATURE_NAMES
 from gavel.session import configure, cut_lineage, new_work_folder
@@ -184,6 +185,14 @@ def classifier_scores(spark: SparkSession, folder: str) -> DataFrame:
     return mdl.score_profiles(run.model, val, keep=("bidder_id", "outcome")).select("bidder_id", "outcome", "score")
 
 
+def feature_importance(spark: SparkSession, folder: str, rounds: int = ROUNDS, seed: int = 1) -> DataFrame:
+    """Per feature the validation AUC that the trained model loses when the feature's values are exchanged."""
+    run = train_bot_model(spark, folder)
+    rows = run.prepared.split.where(F.col("split") == "validation").select("bidder_id", "outcome", *FEATURE_NAMES)
+    return importance(rows, lambda df: mdl.score_profiles(run.model, df, keep=("run_id", "bidder_id", "outcome")),
+                      FEATURE_NAMES, rounds, seed)
+
+
 def model_reload_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of the model in memory beside those of the model reloaded in a new session."""
     run = train_bot_model(spark, folder)
