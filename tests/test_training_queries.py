@@ -117,4 +117,4 @@ def test_saved_model_screens_candidates_without_training(spark, tmp_path, monkey
     rows = {r["bidder_id"]: r for r in screened.collect()}
     expected = mdl.score_profiles(run.model, P.candidate_profiles(spark, folder)).collect()
     assert {r["bidder_id"]: r["score"] for r in expected} == {k: r["score"] for k, r in rows.items()}
-    assert all(r["flagged"] == (r["score"] >= run.threshold) for r in rows.values())
+    assert all(r["flagged"] == (r["score"] > run.threshold) for r in rows.values())
