@@ -228,6 +228,24 @@ def evaluation_summary(rows: DataFrame, max_group_rows: int = DEFAULT_MAX_GROUP_
     return out.select("run_id", "n", "auc", "average_precision", "prevalence", "best_threshold", "best_f1")
 
 
+def metrics_at(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Sizes, ranking metrics and bot-class F1 of runs whose threshold was chosen on other rows.
+
+    ``chosen`` has one row per run: ``run_id``, ``best_threshold`` and any columns to
+    keep. A run without rows gets sizes of 0; F1 is 0 where it is undefined.
+    """
+    counts = score_counts(rows)
+    hit = F.count_if((F.col("predicted") == 1) & (F.col("outcome") == 1))
+    f1 = with_threshold(rows, chosen).groupBy("run_id").agg(
+        _div0(2 * hit, F.sum("predicted") + F.sum("outcome")).alias("f1"))
+    out = chosen
+    for part in (class_totals(rows), roc_auc(counts).select("run_id", "auc"), average_precision(counts), f1):
+        out = out.join(part, "run_id", "left")
+    return out.select(*[c for c in chosen.columns if c != "best_threshold"], F.coalesce("n", F.lit(0)).alias("n"),
+                      F.coalesce("n_pos", F.lit(0)).alias("n_bots"), "auc", "average_precision",
+                      F.col("best_threshold").alias("threshold"), F.coalesce("f1", F.lit(0.0)).alias("f1"))
+
+
 def review_queue(rows: DataFrame, k: int = 100) -> DataFrame:
     """Per run, the k highest scores (ties by bidder_id) as a ranked review queue.
 

@@ -57,25 +57,42 @@ def split_hash(seed: int) -> Column:
     return F.xxhash64(F.lit(int(seed)), F.col("bidder_id"))
 
 
+def _in_hash_order(profiles: DataFrame, seed: int, max_group_rows: int) -> DataFrame:
+    """The input rows with ``_pos``, their 1-based position in their class by :func:`split_hash`, ties by id.
+
+    The order depends only on the seed and the ids, never on row order or
+    partitioning. A class holds most rows, so its ordering uses the range-split
+    sequence when it is larger than ``max_group_rows``.
+    """
+    keyed = profiles.withColumn("_h", split_hash(seed))
+    chunked = has_big_groups(keyed.select("outcome"), ["outcome"], max_group_rows)
+    return sequence(keyed, "outcome", time="_h", tiebreak="bidder_id", dedupe=False,
+                    max_group_rows=max_group_rows, chunked=chunked).drop("_h", "_prev_time")
+
+
 def stratified_split(profiles: DataFrame, seed: int = DEFAULT_SEED,
                      validation_percent: int = VALIDATION_FRACTION_PERCENT,
                      max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
     """The input rows with a ``split`` column, 'train' or 'validation'.
 
-    Within each class rows are ordered by a seeded hash of bidder_id (ties by the
-    id itself) and the first ``train_quota`` rows train. The assignment depends
-    only on the seed and the ids, never on row order or partitioning. A class
-    holds most rows, so its ordering uses the range-split sequence when it is
-    larger than ``max_group_rows``.
+    Within each class rows are ordered by a seeded hash of bidder_id and the
+    first ``train_quota`` rows train.
     """
     quotas = split_quotas(profiles, validation_percent).select("outcome", "train_quota")
-    keyed = profiles.withColumn("_h", split_hash(seed))
-    chunked = has_big_groups(keyed.select("outcome"), ["outcome"], max_group_rows)
-    seq = sequence(keyed, "outcome", time="_h", tiebreak="bidder_id", dedupe=False,
-                   max_group_rows=max_group_rows, chunked=chunked)
-    out = seq.join(F.broadcast(quotas), "outcome")
+    out = _in_hash_order(profiles, seed, max_group_rows).join(F.broadcast(quotas), "outcome")
     split = F.when(F.col("_pos") <= F.col("train_quota"), F.lit("train")).otherwise(F.lit("validation"))
-    return out.withColumn("split", split).drop("_h", "_pos", "_prev_time", "train_quota")
+    return out.withColumn("split", split).drop("_pos", "train_quota")
+
+
+def stratified_folds(profiles: DataFrame, folds: int, seed: int = DEFAULT_SEED,
+                     max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+    """The input rows with a ``fold`` from 1 to ``folds``, dealt in turn within each class.
+
+    The folds of a class differ by one row at most, the first ones being the
+    larger.
+    """
+    fold = ((F.col("_pos") - 1) % folds + 1).cast("int")
+    return _in_hash_order(profiles, seed, max_group_rows).withColumn("fold", fold).drop("_pos")
 
 
 def split_summary(split: DataFrame) -> DataFrame:

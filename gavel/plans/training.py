@@ -10,6 +10,8 @@ evaluation tables under a fresh folder of the session's shared root.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -40,10 +42,12 @@ class Prepared:
 
 def prepare(spark: SparkSession, folder: str, seed: int = prep.DEFAULT_SEED, checkpoint: bool = False) -> Prepared:
     configure(spark)
-    labelled = prof.labelled_profiles(spark, folder)
-    split = prep.stratified_split(labelled, seed)
-    if checkpoint:
-        split = cut_lineage(split, "split")
+    split = prep.stratified_split(prof.labelled_profiles(spark, folder), seed)
+    return prepare_split(cut_lineage(split, "split") if checkpoint else split)
+
+
+def prepare_split(split: DataFrame) -> Prepared:
+    """Scaling, class weights and balanced rows of labelled profiles that carry their ``split``."""
     train = split.where(F.col("split") == "train")
     stats = prep.scaler_statistics(train)
     scaled = prep.standardise(split, stats)
@@ -115,32 +119,44 @@ def train_bot_model(spark: SparkSession, folder: str, seed: int = prep.DEFAULT_S
            patience, target)
     if key in _RUNS:
         return _RUNS[key]
+    base = target.rstrip("/") if target else new_work_folder(spark, "bot-model")
     p = prepare(spark, folder, seed, checkpoint=True)
-    balanced = mdl.as_vectors(p.balanced).persist()
-    train = mdl.as_vectors(p.scaled.where(F.col("split") == "train")).persist()
-    validation = mdl.as_vectors(p.scaled.where(F.col("split") == "validation")).persist()
+    _RUNS[key] = fit_bot_model(spark, p, base, seed, hidden, max_epochs, patience)
+    return _RUNS[key]
+
+
+@contextmanager
+def training_vectors(p: Prepared) -> Iterator[tuple[DataFrame, DataFrame, DataFrame]]:
+    """Balanced, training and validation rows with their feature vectors, kept in memory meanwhile."""
+    tables = tuple(mdl.as_vectors(rows).persist() for rows in (
+        p.balanced, p.scaled.where(F.col("split") == "train"), p.scaled.where(F.col("split") == "validation")))
     try:
+        yield tables
+    finally:
+        for rows in tables:
+            rows.unpersist()
+
+
+def tuned_threshold(scores: DataFrame) -> float:
+    """The grid threshold with the best F1 for the scores of one run."""
+    return float(ev.best_threshold(ev.threshold_sweep(scores)).first()["best_threshold"])
+
+
+def fit_bot_model(spark: SparkSession, p: Prepared, base: str, seed: int = prep.DEFAULT_SEED, hidden=mdl.HIDDEN_LAYERS,
+                  max_epochs: int = mdl.MAX_EPOCHS, patience: int = mdl.PATIENCE) -> TrainedModel:
+    """Train on prepared tables and save the model and its reports under ``base``."""
+    with training_vectors(p) as (balanced, train, validation):
         result = mdl.train_network(balanced, train, validation, hidden=hidden,
                                    max_epochs=max_epochs, patience=patience, seed=seed)
         val_scores = mdl.bot_probability(result.network, validation, ["bidder_id", "outcome"]).withColumn(
             "run_id", F.lit(VALIDATION_RUN))
-        # One row per model run.
-        best = ev.best_threshold(ev.threshold_sweep(val_scores)).first()
-        threshold = float(best["best_threshold"])
+        threshold = tuned_threshold(val_scores)
         # The scaler statistics are one row per feature.
-        stats_rows = p.stats.collect()
-        model = mdl.screening_model(stats_rows, result.network, threshold)
-        base = target.rstrip("/") if target else new_work_folder(spark, "bot-model")
-        model_path = f"{base}/model"
+        model = mdl.screening_model(p.stats.collect(), result.network, threshold)
+        model_path, reports = f"{base}/model", f"{base}/reports"
         model.write().save(model_path)
-        reports = f"{base}/reports"
         write_reports(spark, val_scores, reports, result)
-    finally:
-        for df in (balanced, train, validation):
-            df.unpersist()
-    run = TrainedModel(model_path, reports, model, result, threshold, p)
-    _RUNS[key] = run
-    return run
+    return TrainedModel(model_path, reports, model, result, threshold, p)
 
 
 def write_reports(spark: SparkSession, val_scores: DataFrame, path: str, result: mdl.TrainingResult) -> None:
