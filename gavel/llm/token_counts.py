@@ -10,7 +10,9 @@ words then add up along a text.
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Sequence
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,22 @@ PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{
 MAX_PAIRS = 1_000_000
 
 
+def joined_characters(text: str) -> list[str]:
+    """The text in groups of characters that normalisation may join or reorder; mostly single characters."""
+    if unicodedata.is_normalized("NFC", text):
+        return list(text)
+    groups: list[list[str]] = []
+    for char in text:
+        if groups:
+            before = "".join(groups[-1])
+            if unicodedata.combining(char) or unicodedata.normalize("NFC", before + char) != (
+                    unicodedata.normalize("NFC", before) + unicodedata.normalize("NFC", char)):
+                groups[-1].append(char)
+                continue
+        groups.append([char])
+    return ["".join(group) for group in groups]
+
+
 class PrefixCounter:
     def __init__(self, tokenizer: bytes):
         merges = load_merges(tokenizer)
@@ -57,14 +75,14 @@ class PrefixCounter:
             self.fits[left, right] = known
         return known
 
-    def piece_counts(self, piece: bytes, every: bool = False) -> list[int]:
-        """Tokens of the piece's prefixes as words of their own: of all of them, or of the whole piece only."""
+    def piece_counts(self, piece: bytes, ends: Sequence[int]) -> list[int]:
+        """Tokens of the piece's prefixes of the given lengths, in ascending order, as words of their own."""
         last, count, out = [-1] * (len(piece) + 1), [0] * (len(piece) + 1), []
-        for end in range(1, len(piece) + 1):
-            whole = end == len(piece)
-            if every or whole:
+        wanted = set(ends)
+        for end in range(1, ends[-1] + 1):
+            if end in wanted:
                 out.append(self._step(self.final, piece, end, last, count)[1])
-            if not whole:
+            if end < ends[-1]:
                 last[end], count[end] = self._step(self.inner, piece, end, last, count)
         return out
 
@@ -83,22 +101,57 @@ class PrefixCounter:
         """Tokens of a text without ASCII white space; special strings count as one each."""
         total = 0
         for i, part in enumerate(self.special.split(word)):
-            total += 1 if i % 2 else sum(self.piece_counts(p.encode())[-1] for p in PIECES.findall(self.plain(part)))
+            total += 1 if i % 2 else sum(self.whole_count(p.encode()) for p in PIECES.findall(self.plain(part)))
         return total
 
+    def whole_count(self, piece: bytes) -> int:
+        return self.piece_counts(piece, (len(piece),))[0]
+
+    def letter_counts(self, piece: str) -> list[int]:
+        """Tokens of a piece cut after each of its characters."""
+        counts = self.piece_counts(piece.encode(), list(accumulate(len(c.encode()) for c in piece)))
+        if len(piece) == 3 and piece[0] == "'" and piece[1:].isalpha():
+            # Half a contraction is none: the apostrophe and the letter are pieces of their own.
+            counts[1] = counts[0] + self.whole_count(piece[1].encode())
+        return counts
+
+    def plain_counts(self, text: str) -> tuple[list[int], list[int]]:
+        """As :meth:`prefix_counts`, for text whose special strings count as ordinary text."""
+        groups = joined_characters(text)
+        joined = [self.plain(group) for group in groups]
+        plain = "".join(joined)
+        counts, total = [0], 0
+        for match in PIECES.finditer(plain):
+            counts += [total] * (match.start() + 1 - len(counts))  # white space before the piece has no tokens
+            counts += [total + c for c in self.letter_counts(match.group())]
+            total = counts[-1]
+        counts += [total] * (len(plain) + 1 - len(counts))
+        return list(accumulate(map(len, groups))), [counts[end] for end in accumulate(map(len, joined))]
+
+    def prefix_counts(self, word: str) -> tuple[list[int], list[int]]:
+        """Lengths at which a word can be cut, and the tokens of each such prefix, in one pass over the word.
+
+        A cut never parts characters that normalisation joins, such as a letter and
+        its accent.
+        """
+        parts = self.special.split(word)
+        cuts, counts, length, total = [0], [0], 0, 0
+        for text, special in zip(parts[::2], [*parts[1::2], ""]):
+            # A special string that is cut short is ordinary text.
+            at, found = self.plain_counts(text + special[:-1])
+            cuts += [length + a for a in at]
+            counts += [total + c for c in found]
+            if special:
+                length += len(text) + len(special)
+                total += 1 + (found[at.index(len(text))] if text else 0)
+                cuts.append(length)
+                counts.append(total)
+        return cuts, counts
+
     def prefix_of(self, word: bytes, budget: int) -> int:
-        """Bytes of the word's longest prefix, cut between characters, that has at most ``budget`` tokens."""
+        """Bytes of the word's longest prefix that has at most ``budget`` tokens."""
         text = word.decode("utf-8", "replace")
-        plain = self.plain(text)
-        if text.isascii() and "'" not in text and "<" not in text:
-            counts, before = [], 0
-            for piece in PIECES.findall(plain):
-                counts += [before + c for c in self.piece_counts(piece.encode(), every=True)]
-                before = counts[-1]
-        else:  # characters may combine, or a cut may change how the rest is split
-            counts = [self.word_count(text[:end]) for end in range(1, len(text) + 1)]
-        fitting = [i + 1 for i, c in enumerate(counts) if c <= budget]
-        return len(text[:fitting[-1]].encode()) if fitting else 0
+        return len(text[:max(cut for cut, count in zip(*self.prefix_counts(text)) if count <= budget)].encode())
 
     def read(self, texts: list[bytes]) -> list[np.ndarray]:
         """Running token count after every word of every text."""
@@ -131,7 +184,7 @@ def count_tokens(documents: DataFrame, tokenizer: bytes, budget: int, prefixes:
     """Token counts of every row: ``doc_id``, ``n_bytes``, ``n_tokens``, ``fitting_bytes`` and ``running``.
 
     ``fitting_bytes`` is the length of the longest prefix within ``budget``
-    tokens. With ``prefixes``, ``running`` holds the count after each word, which
+    tokens; it never parts a letter from its accent. With ``prefixes``, ``running`` holds the count after each word, which
     answers the same question for any other budget. Null reads as empty text.
     """
 

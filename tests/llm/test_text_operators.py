@@ -207,6 +207,30 @@ def test_token_counts_of_every_prefix_equal_the_library(spark):
             assert cut.rstrip() == text[:fitting].rstrip()
 
 
+def test_one_pass_over_a_word_counts_all_its_prefixes():
+    raw = read_tokenizer("word_bpe_49k.json")
+    library, own = Tokenizer.from_str(raw.decode()), token_counts.PrefixCounter(raw)
+    rng = random.Random(5)
+    # Signs that change with their neighbours: contractions, accents, joined syllables, special strings.
+    signs = ["a", "re", "'", "'re", "'ll", "'s", "Σ", "İ", "é", "e\u0301", "か\u3099", "漢", "한", "\u1112\u1161\u11ab", "🙂", "1", "!",
+             "<|endoftext|>", "<|", "|>", "\u3000", "ﬁ", "\u0338", "the"]
+    for _ in range(300):
+        word = "".join(rng.choices(signs, k=rng.randint(1, 9)))
+        cuts, counts = own.prefix_counts(word)
+        assert cuts[0] == 0 and cuts[-1] == len(word) and cuts == sorted(cuts)
+        assert counts == [len(library.encode(word[:cut], add_special_tokens=False).ids) for cut in cuts]
+    assert own.prefix_counts("e\u0301x")[0] == [0, 2, 3]
+
+
+def test_budget_cut_of_long_unspaced_text_takes_one_pass(monkeypatch):
+    own = token_counts.PrefixCounter(read_tokenizer("word_bpe_49k.json"))
+    steps, step = [], own._step
+    monkeypatch.setattr(own, "_step", lambda *args: steps.append(1) or step(*args))
+    text = "".join(chr(0x4e00 + i * 7 % 5000) for i in range(3000)).encode()
+    assert 0 < own.prefix_of(text, 1000) < len(text)
+    assert len(steps) < 2 * len(text)
+
+
 def test_hilbert_curve_visits_each_cell_once_and_moves_by_one():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     order = np.argsort(hilbert_keys(cells, 3))
