@@ -61,6 +61,13 @@ def bot_bid_share_by_auction(spark: SparkSession, folder: str) -> DataFrame:
                                    read_bidders(spark, folder))
 
 
+def auction_bot_pressure_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Per auction and hour of arrival: bids by labelled bots and by labelled humans, to see when bots crowd in."""
+    configure(spark)
+    return summaries.bot_pressure_by_hour(read_bids(spark, folder, ["bid_id", "bidder_id", "auction", "received_at"]),
+                                          read_bidders(spark, folder))
+
+
 def auction_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per auction over all distinct bids: bids, bidders, time span, zero and median responses."""
     configure(spark)

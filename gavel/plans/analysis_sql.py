@@ -38,6 +38,13 @@ SELECT auction, COUNT(*) AS bids, COUNT(DISTINCT bidder_id) AS bidders,
 FROM t GROUP BY auction
 """
 
+AUCTION_BOT_PRESSURE_BY_HOUR_SQL = """
+WITH d AS (SELECT DISTINCT ON (bid_id) bid_id, bidder_id, auction, received_at FROM bids)
+SELECT auction, DATE_TRUNC('hour', received_at) AS hour_start, COUNT(CASE WHEN outcome = 1 THEN 1 END) AS bot_bids,
+       COUNT(CASE WHEN outcome = 0 THEN 1 END) AS human_bids
+FROM d LEFT JOIN bidders b USING (bidder_id) GROUP BY ALL
+"""
+
 AUCTION_SUMMARY_SQL = """
 WITH d AS (SELECT DISTINCT ON (bid_id) bid_id, bidder_id, auction, time FROM bids),
 s AS (SELECT *, time - LAG(time) OVER (PARTITION BY auction ORDER BY time, bid_id) AS response FROM d)

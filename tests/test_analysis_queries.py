@@ -18,6 +18,7 @@ CASES = [
     ("feature_class_summary", S.FEATURE_CLASS_SUMMARY_SQL, ["feature", "outcome"], ["odd"]),
     ("roster_feature_skew", S.ROSTER_FEATURE_SKEW_SQL, ["feature"], ["odd"]),
     ("bot_bid_share_by_auction", S.BOT_BID_SHARE_BY_AUCTION_SQL, ["auction"], ["sf0.01", "odd"]),
+    ("auction_bot_pressure_by_hour", S.AUCTION_BOT_PRESSURE_BY_HOUR_SQL, ["auction", "hour_start"], ["sf0.01", "odd"]),
     ("auction_summary", S.AUCTION_SUMMARY_SQL, ["auction"], ["sf0.01", "odd"]),
     ("shared_account_rings", S.SHARED_ACCOUNT_RINGS_SQL, ["kind", "value"], ["sf0.01", "odd"]),
     ("linked_bidder_clusters", S.LINKED_BIDDER_CLUSTERS_SQL, ["bidder_id"], ["sf0.1", "odd"]),
