@@ -12,6 +12,7 @@ from gavel.session import cut_lineage
 BUSY = ("busy", "full")
 QUERIES = [
     "time_features",
+    "device_features",
 ]
 
 
