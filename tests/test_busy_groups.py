@@ -13,6 +13,7 @@ BUSY = ("busy", "full")
 QUERIES = [
     "time_features",
     "device_features",
+    "bidder_sequence",
 ]
 
 
