@@ -14,6 +14,7 @@ QUERIES = [
     "time_features",
     "device_features",
     "bidder_sequence",
+    "diversity_features",
 ]
 
 
