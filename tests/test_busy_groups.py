@@ -15,6 +15,7 @@ QUERIES = [
     "device_features",
     "bidder_sequence",
     "diversity_features",
+    "median_fill_values",
 ]
 
 
