@@ -16,6 +16,7 @@ QUERIES = [
     "bidder_sequence",
     "diversity_features",
     "median_fill_values",
+    "bidder_profiles",
 ]
 
 
