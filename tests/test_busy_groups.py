@@ -17,6 +17,7 @@ QUERIES = [
     "diversity_features",
     "median_fill_values",
     "bidder_profiles",
+    "labelled_profiles",
 ]
 
 
