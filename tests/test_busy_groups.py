@@ -18,6 +18,7 @@ QUERIES = [
     "median_fill_values",
     "bidder_profiles",
     "labelled_profiles",
+    "feature_vectors",
 ]
 
 
