@@ -19,6 +19,7 @@ QUERIES = [
     "bidder_profiles",
     "labelled_profiles",
     "feature_vectors",
+    "stratified_split",
 ]
 
 
