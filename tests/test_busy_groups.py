@@ -20,6 +20,7 @@ QUERIES = [
     "labelled_profiles",
     "feature_vectors",
     "stratified_split",
+    "split_summary",
 ]
 
 
