@@ -21,6 +21,7 @@ QUERIES = [
     "feature_vectors",
     "stratified_split",
     "split_summary",
+    "class_weights",
 ]
 
 
