@@ -22,6 +22,7 @@ QUERIES = [
     "stratified_split",
     "split_summary",
     "class_weights",
+    "scaler_statistics",
 ]
 
 
