@@ -185,6 +185,9 @@ def spread_features(seq_b: DataFrame) -> DataFrame:
 
 def positions(seq_a: DataFrame, skew: Skew = Skew()) -> DataFrame:
     """Per bidder: the unfilled price (auction position) and response features."""
+    if skew.bidders:
+        # The busiest bidders' medians read the positions once more, and numbering them shuffles every bid.
+        seq_a = cut_lineage(seq_a.select("bidder_id", "price_level", "response"), "positions")
     agg = seq_a.groupBy("bidder_id").agg(
         *_stats("price_level", "price", skew),
         *_stats("response", "response", skew),

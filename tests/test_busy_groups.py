@@ -72,3 +72,13 @@ def test_only_busy_groups_take_the_split_plan(spark, folder, name, monkeypatch):
         monkeypatch.setattr(module, "big_groups", lambda df, key, _: ordered.big_groups(df, key, 200))
     assert rounded(queries()[name](spark, folder)) == plain
     assert dealt and not any(dealt)
+
+
+def test_bids_are_numbered_once_beside_a_busy_bidder(spark, folder, capsys):
+    skew = feat.Skew(bidders=("busy",), max_group_rows=200)
+    numbered = feat.auction_sequence(spark.read.parquet(f"{folder}/bids.parquet"), skew)
+    plain = rounded(feat.positions(numbered))
+    found = feat.positions(numbered, skew)
+    found.explain()
+    assert "windowspecdefinition(auction" not in capsys.readouterr().out
+    assert rounded(found) == plain
