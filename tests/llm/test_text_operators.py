@@ -172,6 +172,29 @@ def test_similar_documents_match_all_pairs(spark):
         i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_large_family_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    # Copies of one made-up text with one to three changed words, and others with six, which are similar to none.
+    rng = random.Random(31)
+    words = prose(rng, 150).split()
+    texts = []
+    for i in range(300):
+        copy = list(words)
+        for place in rng.sample(range(5, 145, 10), 6 if i % 3 == 0 else rng.randint(1, 3)):
+            copy[place] = f"changed{i}at{place}"
+        texts.append(" ".join(copy))
+    compared = []
+    verified = similarity._verified
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(similarity, "_verified", counted)
+    got = by_id(similarity.jaccard_components(documents(spark, texts)))
+    assert [got[i]["component_id"] for i in range(300)] == [i if i % 3 == 0 else 1 for i in range(300)]
+    assert sum(compared) < 12 * len(texts)
+
+
 def test_components_of_chain_and_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 30)] + [(5, 5), (29, 3)]
     got = {r["node"]: r["root"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
