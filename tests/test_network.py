@@ -41,3 +41,39 @@ def test_many_rows_in_one_partition_are_spread_over_tasks(spark):
     rows = T.spread(spark.range(4 * T.ROWS_PER_TASK, numPartitions=1))
     sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 4 and max(sizes) < 1.2 * T.ROWS_PER_TASK
+
+
+def test_repeated_rows_are_computed_once_and_counted_each_time(spark):
+    rng = np.random.default_rng(3)
+    x, weights = rng.normal(size=(6, 3)), net.initial_weights(LAYERS, 2)
+    y, times = np.array([0, 0, 0, 0, 1, 1]), [1, 1, 1, 1, 2, 2]
+    rows = spark.createDataFrame([(a.tolist(), int(b)) for a, b, n in zip(x, y, times) for _ in range(n)],
+                                 "features array<double>, outcome int").repartition(3)
+    blocks = net.in_blocks(rows)
+    assert sum(len(row["y"]) // 8 for row in blocks.collect()) == 6
+    loss, gradient = net.mean_loss(blocks, LAYERS)(weights)
+    every = np.repeat(np.arange(6), times)
+    wanted = net.loss_and_gradient(x[every], y[every], weights, LAYERS)
+    assert np.isclose(loss, wanted[0] / 8) and np.allclose(gradient, wanted[1] / 8)
+
+
+def test_a_step_starts_at_most_one_task_per_core(spark):
+    rows = spark.range(400, numPartitions=40).select(F.array(F.rand(1), F.rand(2)).alias("features"),
+                                                     (F.col("id") % 2).alias("outcome"))
+    assert net.in_blocks(rows).rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+
+def test_epochs_that_are_due_anyway_are_evaluated_together(spark, monkeypatch):
+    asked, aucs = [], iter([0.6, 0.7, 0.65, 0.7, 0.5, 0.9])
+
+    def metrics(scores, rows, epochs):
+        asked.append(epochs)
+        return [{"loss": 0.1, "auc": 0.5, "val_loss": 0.1, "val_auc": next(aucs)} for _ in range(epochs)]
+
+    monkeypatch.setattr(mdl, "epoch_metrics", metrics)
+    rows = mdl.as_vectors(spark.range(20).select(
+        F.col("id").cast("string").alias("bidder_id"), (F.col("id") % 2).cast("int").alias("outcome"),
+        F.array(F.rand(1), F.rand(2)).alias("features")))
+    result = mdl.train_network(rows, rows, rows, n_features=2, hidden=(2,), patience=2, iterations_per_epoch=1)
+    # The first can stop after epoch 3 at the earliest; as epoch 2 is better, one more is due.
+    assert asked == [3, 1] and (result.best_epoch, result.stopped_epoch) == (2, 4)
